@@ -24,6 +24,12 @@ def finite(c: Column) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(INF)), F.lit(None).cast("double")).otherwise(c)
 
 
+def finite_col(name: str) -> Column:
+    """:func:`finite` of a named column, parsed from SQL text in one call."""
+    return F.expr(f"CASE WHEN isnan(`{name}`) OR abs(`{name}`) = CAST('Infinity' AS DOUBLE) "
+                  f"THEN CAST(NULL AS DOUBLE) ELSE CAST(`{name}` AS DOUBLE) END")
+
+
 def is_finite(c: Column) -> Column:
     """True for non-null finite values (never NULL itself)."""
     return F.coalesce(~F.isnan(c) & (F.abs(c) != F.lit(INF)), F.lit(False))

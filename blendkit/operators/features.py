@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendkit.functions import blend as B
-from blendkit.functions.cleaning import finite
+from blendkit.operators.pca import BlendPCA, pca_score_sql
+from blendkit.operators.quantiles import quantiles
 from blendkit.schema import DEFAULT, BlendSchema
 
 
@@ -17,13 +24,17 @@ def require_columns(df: DataFrame, cols: list[str], what: str = "input") -> None
         raise ValueError(f"missing {what} column(s): {', '.join(missing)}")
 
 
+def finite_sql(name: str) -> str:
+    return (f"CASE WHEN isnan(`{name}`) OR abs(`{name}`) = CAST('Infinity' AS DOUBLE) "
+            f"THEN CAST(NULL AS DOUBLE) ELSE CAST(`{name}` AS DOUBLE) END AS `{name}`")
+
+
 def clean_inputs(df: DataFrame, s: BlendSchema = DEFAULT, keep: tuple[str, ...] = (),
                  inputs: list[str] | None = None) -> DataFrame:
     """Select ``keep`` columns and the inputs by name, NaN and infinities made NULL."""
     inputs = inputs or s.input_cols
     require_columns(df, inputs)
-    return df.select(*[F.col(k) for k in keep],
-                     *[finite(F.col(c).cast("double")).alias(c) for c in inputs])
+    return df.selectExpr(*[f"`{k}`" for k in keep], *[finite_sql(c) for c in inputs])
 
 
 def engineered_names(s: BlendSchema = DEFAULT, pca_k: int = 10) -> list[str]:
@@ -36,15 +47,93 @@ def feature_names(s: BlendSchema = DEFAULT, pca_k: int = 10) -> list[str]:
     return s.input_cols + engineered_names(s, pca_k)
 
 
-def with_features(clean: DataFrame, s: BlendSchema = DEFAULT, pca_columns: list[Column] | None = None,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+def with_features(clean: DataFrame, s: BlendSchema = DEFAULT, pca_sql: list[tuple[str, str]] | None = None,
+                  keep: tuple[str, ...] = (), as_double: bool = False) -> DataFrame:
     """One projection: ``keep``, the cleaned inputs, then the engineered blocks.
 
-    ``pca_columns`` come from :class:`blendkit.operators.pca.PcaFit`; without them
-    the table stops after the entropy block.  Emitting every block in one ``select``
-    keeps the plan small and lets the projection fuse with the scan.
+    ``pca_sql`` comes from :func:`blendkit.operators.pca.pca_score_sql`; without it
+    the table stops after the entropy block.  All blocks go into one ``selectExpr``,
+    which keeps the plan small and lets the projection fuse with the scan.
+    """
+    exprs = [f"`{k}`" for k in keep] + [f"`{c}`" for c in s.input_cols]
+    for name, text in B.engineered_sql(s) + (pca_sql or []):
+        exprs.append(f"CAST({text} AS DOUBLE) AS `{name}`" if as_double else f"{text} AS `{name}`")
+    return clean.selectExpr(*exprs)
+
+
+# --- the learned feature preparation ---------------------------------------------
+
+
+def raw_feature_table(df: DataFrame, s: BlendSchema, pca_fit: dict, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key columns plus the 409 features, NaN and infinities NULL, before median fill."""
+    clean = clean_inputs(df, s, keep=keep)
+    return with_features(clean, s, pca_score_sql(pca_fit, s.property_cols), keep=keep, as_double=True)
+
+
+class _FeaturizerParams(Params):
+    pcaK = Param(Params._dummy(), "pcaK", "principal components to add", typeConverter=TypeConverters.toInt)
+    relativeError = Param(Params._dummy(), "relativeError", "rank error of sketch medians; negative for exact",
+                          typeConverter=TypeConverters.toFloat)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(pcaK=10, relativeError=-1.0)
+
+
+class BlendFeaturizer(Estimator, _FeaturizerParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the PCA fit and per-feature medians of a training table.
+
+    The model turns any blend table (columns matched by name) into the 409-column
+    feature table, filling NULL features with the stored training medians.
     """
-    cols = [F.col(k) for k in keep] + [F.col(c) for c in s.input_cols] + B.engineered_columns(s)
-    if pca_columns:
-        cols += pca_columns
-    return clean.select(*cols)
+
+    @keyword_only
+    def __init__(self, *, pcaK=None, relativeError=None):
+        super().__init__()
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _fit(self, df: DataFrame) -> "BlendFeaturizerModel":
+        s = DEFAULT
+        clean = clean_inputs(df, s)
+        pca = BlendPCA(inputCols=s.property_cols, k=self.getOrDefault(self.pcaK)).fit(clean)
+        pca_fit = pca.fitted()
+        raw = raw_feature_table(df, s, pca_fit)
+        names = feature_names(s, len(pca_fit["loadings"]))
+        err = self.getOrDefault(self.relativeError)
+        med = quantiles(raw, names, [0.5], None if err < 0 else err)
+        model = BlendFeaturizerModel()
+        model._set(pcaFit=json.dumps(pca_fit), medians=json.dumps({n: med[n].values[0] for n in names}),
+                   featureNames=names, inputNames=s.input_cols)
+        return model
+
+
+class BlendFeaturizerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    pcaFit = Param(Params._dummy(), "pcaFit", "PCA means and loadings as JSON", typeConverter=TypeConverters.toString)
+    medians = Param(Params._dummy(), "medians", "training median per feature as JSON", typeConverter=TypeConverters.toString)
+    featureNames = Param(Params._dummy(), "featureNames", "feature columns in order", typeConverter=TypeConverters.toListString)
+    inputNames = Param(Params._dummy(), "inputNames", "raw input columns the model needs",
+                       typeConverter=TypeConverters.toListString)
+
+    def pca_fit(self) -> dict:
+        return json.loads(self.getOrDefault(self.pcaFit))
+
+    def feature_medians(self) -> dict:
+        return json.loads(self.getOrDefault(self.medians))
+
+    def features(self) -> list[str]:
+        return self.getOrDefault(self.featureNames)
+
+    def raw(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        require_columns(df, self.getOrDefault(self.inputNames))
+        return raw_feature_table(df, DEFAULT, self.pca_fit(), keep)
+
+    def transform_keep(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        med = self.feature_medians()
+        raw = self.raw(df, keep)
+        exprs = [f"`{n}`" if med.get(n) is None else f"coalesce(`{n}`, {float(med[n])!r}D) AS `{n}`"
+                 for n in self.features()]
+        return raw.selectExpr(*[f"`{k}`" for k in keep], *exprs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        keep = tuple(c for c in df.columns if c not in set(self.getOrDefault(self.inputNames)))
+        return self.transform_keep(df, keep)
