@@ -15,6 +15,7 @@ from blendkit.functions import blend as B
 from blendkit.operators.pca import BlendPCA, pca_score_sql
 from blendkit.operators.quantiles import quantiles
 from blendkit.schema import DEFAULT, BlendSchema
+from blendkit.sources.tables import ensure_checkpoint_dir
 
 
 def require_columns(df: DataFrame, cols: list[str], what: str = "input") -> None:
@@ -97,7 +98,9 @@ class BlendFeaturizer(Estimator, _FeaturizerParams, DefaultParamsReadable, Defau
         clean = clean_inputs(df, s)
         pca = BlendPCA(inputCols=s.property_cols, k=self.getOrDefault(self.pcaK)).fit(clean)
         pca_fit = pca.fitted()
-        raw = raw_feature_table(df, s, pca_fit)
+        ensure_checkpoint_dir(df.sparkSession)
+        # Materialise once: the median search makes several passes over the features.
+        raw = raw_feature_table(df, s, pca_fit).checkpoint(eager=True)
         names = feature_names(s, len(pca_fit["loadings"]))
         err = self.getOrDefault(self.relativeError)
         med = quantiles(raw, names, [0.5], None if err < 0 else err)

@@ -37,9 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     d = tempfile.mkdtemp(prefix="blendkit-")
-    spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
-    return d
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

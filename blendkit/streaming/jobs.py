@@ -121,10 +121,19 @@ def score_stream(spark: SparkSession, model, source: str, out: str, checkpoint:
                  max_files: int | None = None, stop_after_batches: int | None = None) -> None:
     """Score arriving blends with a fitted :class:`blendkit.operators.stacking.BlendModel`.
 
-    Scoring is row-wise with stored statistics, so the file sink's own commit log
-    gives exactly-once output without any state.
+    Scoring is row-wise with stored statistics (medians, PCA fit, models), so a
+    batch's result depends only on its own rows.  Each batch writes its features and
+    predictions under its batch id with overwrite; a replayed batch rewrites the
+    same rows, and the offset log guarantees no row is skipped.
     """
     stream = _source(spark, source, max_files)
-    scored = model.predict(stream)
-    writer = scored.writeStream.format("parquet").option("path", out)
-    _drive(writer, checkpoint, stop_after_batches, "append")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        scored = model.predict(batch, work_dir=f"{out}/_work/batch={batch_id}")
+        scored.write.mode("overwrite").parquet(f"{out}/predictions/batch={batch_id}")
+
+    _drive(stream.writeStream.foreachBatch(handle), checkpoint, stop_after_batches)
+
+
+def read_scored(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/predictions").drop("batch")

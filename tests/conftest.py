@@ -27,10 +27,12 @@ def spark():
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if not SparkSession.getActiveSession():
+        probe = builder.getOrCreate()
+        if not probe.conf.get("spark.checkpoint.dir", None):
+            probe.stop()
+            builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="blendkit-test-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="blendkit-test-")
-        session.conf.set("spark.checkpoint.dir", d)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
