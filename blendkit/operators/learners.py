@@ -53,7 +53,8 @@ class LearnerSettings:
 
 
 REFERENCE = LearnerSettings()
-COMPACT = LearnerSettings(boost_rounds=10, shallow_depth=4, deep_depth=4, mape_depth=4,
+# Keeps the shallow booster shallower than the deep one, as in the reference sizes.
+COMPACT = LearnerSettings(boost_rounds=10, shallow_depth=3, deep_depth=4, mape_depth=4,
                           forest_trees=10, forest_depth=8)
 
 
