@@ -227,7 +227,9 @@ def validation_run(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY
 def validate_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hold out 15% of blends, fit all stacks on the rest, report OOF and validation MAPE."""
     oof, val = validation_run(spark, sf_dir)
-    return score_table(spark, oof, val)
+    report = score_table(spark, oof, val)
+    report.show(truncate=False)
+    return report
 
 
 def score_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -262,6 +264,7 @@ def publish(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG
     full = score_table(spark, {t: model.stacks[t].oof_mape for t in model.targets}, {})
     reports = reports.unionByName(full.withColumn("run", F.lit("out-of-fold of the full refit")))
     reports.write.mode("overwrite").parquet(f"{out}/report")
+    spark.read.parquet(f"{out}/report").show(30, truncate=False)
     stored = write_predictions(model.predict(read_table(spark, sf_dir, BLEND_TEST)), out)
     write_json(spark, _published_pointer(spark, sf_dir, "tuned" if tuned else "plain"), {"model": path, "output": out})
     return stored

@@ -25,9 +25,15 @@ def _clean_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clean_inputs(_train(spark, sf_dir), S, keep=(S.key, *S.target_cols))
 
 
-def table_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Column list of the training table with its row and column counts."""
-    return P.overview(_train(spark, sf_dir))
+def table_overview(spark: SparkSession, sf_dir: str, show_rows: int = 5) -> DataFrame:
+    """Column list of the training table with its row and column counts.
+
+    Also shows the ``show_rows`` rows with the smallest ID, as a first look at the data.
+    """
+    train = _train(spark, sf_dir)
+    if show_rows:
+        P.first_rows(train, S.key, show_rows).show(truncate=False)
+    return P.overview(train)
 
 
 def table_head(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
