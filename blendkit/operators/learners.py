@@ -12,7 +12,7 @@ Each learner keeps the role and the settings Spark ML can express:
 
 Spark's squared-error boosting fits the gradient ``2 (y - F)``, so its step size is
 half the learning rate; leaf penalties and random thresholds have no Spark
-counterpart.  ``REFERENCE`` holds the full-size ensembles; ``COMPACT`` keeps every
+counterpart.  ``FULL`` holds the full-size ensembles; ``COMPACT`` keeps every
 structural setting but grows far fewer trees, for quick runs and tests.
 """
 
@@ -52,8 +52,8 @@ class LearnerSettings:
                        feature_share=params["feature_fraction"], row_share=params["bagging_fraction"])
 
 
-REFERENCE = LearnerSettings()
-# Keeps the shallow booster shallower than the deep one, as in the reference sizes.
+FULL = LearnerSettings()
+# Keeps the shallow booster shallower than the deep one, as in the full sizes.
 COMPACT = LearnerSettings(boost_rounds=10, shallow_depth=3, deep_depth=4, mape_depth=4,
                           forest_trees=10, forest_depth=8)
 

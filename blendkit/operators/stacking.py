@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from blendkit.functions.cleaning import ape, clip
 from blendkit.operators.features import BlendFeaturizer, BlendFeaturizerModel
-from blendkit.operators.learners import COMPACT, LEARNERS, REFERENCE, LearnerSettings, make_learner, model_class
+from blendkit.operators.learners import COMPACT, LEARNERS, FULL, LearnerSettings, make_learner, model_class
 from blendkit.operators.quantiles import exact_quantiles
 from blendkit.operators.splits import fold_assignment
 from blendkit.schema import DEFAULT as S
@@ -38,7 +38,7 @@ ROWS_PER_PARTITION = 20_000
 
 @dataclass(frozen=True)
 class StackConfig:
-    settings: LearnerSettings = REFERENCE
+    settings: LearnerSettings = FULL
     learners: tuple[str, ...] = LEARNERS
     folds: int = 5
     seed: int = 42
@@ -52,7 +52,7 @@ class StackConfig:
         return json.dumps(asdict(self), sort_keys=True)
 
 
-REFERENCE_CONFIG = StackConfig()
+FULL_CONFIG = StackConfig()
 COMPACT_CONFIG = StackConfig(settings=COMPACT, tune_trials=6, tune_rounds=10)
 
 

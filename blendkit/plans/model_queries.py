@@ -1,9 +1,9 @@
 """Model jobs: single learners, stacked ensembles, tuning, validation, publishing and scoring.
 
-Registered runs use ``QUERY_CONFIG``: the reference structure (five learners, five
+Registered runs use ``QUERY_CONFIG``: the full structure (five learners, five
 folds, seed 42, ridge meta-model, clip bounds, all rows and all ten labels) with
 the compact tree budget of :data:`blendkit.operators.learners.COMPACT`.  Pass
-``REFERENCE_CONFIG`` for the full-size ensembles.
+``FULL_CONFIG`` for the full-size ensembles.
 
 Fitted models are saved under the shared folder, keyed by the training table's
 path, size and modification time and by the settings.  A job that needs a model
