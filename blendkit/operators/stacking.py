@@ -299,11 +299,13 @@ def train_blend_model(spark: SparkSession, raw: DataFrame, config: StackConfig,
     Work already saved under ``path`` (featurizer, feature table, finished labels)
     is reused, so an interrupted run picks up where it stopped.
     """
-    if exists(spark, f"{path}/model.json"):
+    wanted = targets or S.target_cols
+    if exists(spark, f"{path}/model.json") and set(wanted) <= set(read_json(spark, f"{path}/model.json")["targets"]):
         return BlendModel.load(spark, path)
+    _LOADED.pop(path, None)
     featurizer, vec, rows = prepare_training(spark, raw, path, config.folds, config.seed)
     try:
-        stacks = fit_stacks(spark, vec, rows, targets or S.target_cols, config, path, tuned)
+        stacks = fit_stacks(spark, vec, rows, wanted, config, path, tuned)
     finally:
         vec.unpersist()
     model = BlendModel(featurizer, stacks, extra)

@@ -151,3 +151,14 @@ def test_fold_labels_do_not_leak(spark, sf0001, scratch):
     b = to_pandas(spark.read.parquet(f"{scratch}/b/targets/BlendProperty2/oof").filter("fold = 0")).sort_values("_rid")
     np.testing.assert_allclose(a.pred_gbt_deep.to_numpy(), b.pred_gbt_deep.to_numpy(), rtol=1e-12)
     np.testing.assert_allclose(a.pred_random_forest.to_numpy(), b.pred_random_forest.to_numpy(), rtol=1e-12)
+
+
+def test_rerun_fits_only_missing_labels(spark, sf0001, scratch):
+    config = StackConfig(settings=COMPACT, learners=("gbt_deep", "random_forest"), workers=8)
+    raw = spark.read.parquet(f"{sf0001}/blend_train.parquet")
+    path = f"{scratch}/resume"
+    first = train_blend_model(spark, raw, config, path, targets=["BlendProperty1"])
+    saved = dict(first.stacks["BlendProperty1"].summary())
+    both = train_blend_model(spark, raw, config, path, targets=["BlendProperty1", "BlendProperty4"])
+    assert both.targets == ["BlendProperty1", "BlendProperty4"]
+    assert both.stacks["BlendProperty1"].summary() == saved
