@@ -99,8 +99,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Hash of each run of ``n`` consecutive values, by where it starts."""
-    count = max(0, len(hashes) - n + 1)
+    """Hash of each run of ``n`` consecutive values, by where it starts; none for ``n`` = 0."""
+    count = max(0, len(hashes) - n + 1) if n else 0
     out = np.full(count, n, np.uint64)
     for i in range(n):
         out = out * np.uint64(0xD6E8FEB86659FD93) + hashes[i:i + count]
