@@ -39,8 +39,8 @@ def shingle_sets(column, size: int) -> Iterator[np.ndarray]:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Bits that the shingles hash to, in 64-bit words; two to four bits per shingle."""
-    n = 1 << max(0, int(len(shingles) * 2 - 1).bit_length() - 6)
+    """Bits that the shingles hash to, in 64-bit words; eight to sixteen bits per shingle."""
+    n = 1 << max(0, int(len(shingles) * 8 - 1).bit_length() - 6)
     place = (shingles * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(20)
     out = np.zeros(n * 64, np.uint8)
     out[(place % np.uint64(n * 64)).astype(np.int64)] = 1
@@ -176,6 +176,9 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     still_open = _stored(parted.select("tile"), f"{base}/open-tiles")
     # A tile is looked at in bands of size: documents whose sizes differ too much cannot be similar.
     inside = _stored(members.join(_light(still_open), "tile"), f"{base}/open-members")
+    # Tiles with the same members are looked at once.
+    alike = inside.groupBy("tile").agg(F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"), F.count("*").alias("n"))
+    inside = inside.join(_light(_stored(alike.groupBy("members", "n").agg(F.min("tile").alias("tile")).select("tile"), f"{base}/distinct-tiles")), "tile", "left_semi")
     maps = table.select("doc_id", "bitmap").join(_light(inside.select("doc_id").distinct()), "doc_id", "left_semi")
 
     def pair_up(tile: pa.Table) -> pa.Table:
