@@ -79,22 +79,23 @@ def pair_ratios(docs: DataFrame, sample: int = 20_000) -> list[float]:
     random = pairs(chosen.where(looks), keys)
     ordinary = pairs(chosen.where(~looks), F.split("text", r"[\x20\x09-\x0D]+"))
     # Keys drawn from letters of both cases and digits, not only from hexadecimal digits, are as random.
-    out, flat = [], 1.0 / len(ALPHABET)
+    out, flat, words = [], 1.0 / len(ALPHABET), sum(ordinary.values())
+    single = {b: (sum(ordinary.get(a + b, 0) for a in ALPHABET) + 0.5) / (words + 0.5 * len(ALPHABET)) for b in ALPHABET}
     for a in ALPHABET:
         seen, usual = sum(random.get(a + b, 0) for b in ALPHABET), sum(ordinary.get(a + b, 0) for b in ALPHABET)
         for b in ALPHABET:
             p = 0.5 * flat + 0.5 * (random.get(a + b, 0) + flat) / (seen + 1)
-            q = (ordinary.get(a + b, 0) + 20 * flat) / (usual + 20)
-            out.append(math.log(p / q) if usual or seen else 0.0)
+            q = (ordinary.get(a + b, 0) + 20 * single[b]) / (usual + 20)
+            out.append(math.log(p / q))
     return out
 
 
-def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least_ratio: float = 0.7) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least_ratio: float = 1.0) -> DataFrame:
     """``docs`` with ``secrets``: array of (start, kind, end, value), in order of start, then kind.
 
     Positions are in characters (code points), the end exclusive.  Rule matches of one
     kind do not overlap; kinds may.  Tokens of kind ``random`` (20 characters or more,
-    with a digit and mean ratio of at least ``least_ratio``) lie outside all rule matches.
+    with a letter, a digit and a mean ratio of at least ``least_ratio``) lie outside all rule matches.
     Null and empty texts have none.  A column called secrets is replaced.
     """
     ratios = pair_ratios(docs) if ratios is None else ratios
@@ -110,7 +111,7 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least_ratio
 
     tokens = matches(text, RANDOM, TOKEN, 1, 20)
     found = docs.drop("secrets").withColumn("secrets", rules)
-    apart = F.filter(tokens, lambda t: t["value"].rlike("[0-9]") & ~F.exists(
+    apart = F.filter(tokens, lambda t: t["value"].rlike("[0-9]") & t["value"].rlike("[A-Za-z]") & ~F.exists(
         F.col("secrets"), lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     found = found.withColumn("secrets", F.concat("secrets", F.filter(apart, lambda t: ratio(t["value"]) >= least_ratio)))
     order = {k: i for i, k in enumerate([r[0] for r in RULES] + [RANDOM])}
