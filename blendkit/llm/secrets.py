@@ -60,8 +60,8 @@ def pair_ratios(docs: DataFrame, sample: int = 20_000) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each character after each other one.
 
     Learnt from about ``sample`` rows, chosen by a hash: keys and hexadecimal strings that
-    the rules find are the random examples, words of texts without any match the ordinary
-    ones.  A larger table costs no more to learn from.
+    the rules find are the random examples, words of texts without such a match or a long token
+    with digits the ordinary ones.  A larger table costs no more to learn from.
     """
     share = max(1, docs.count() // sample)
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -77,7 +77,7 @@ def pair_ratios(docs: DataFrame, sample: int = 20_000) -> list[float]:
 
     keys = F.concat(*[F.transform(matches(F.col("text"), *r), lambda s: s["value"]) for r in RULES[1:]])
     random = pairs(chosen.where(looks), keys)
-    ordinary = pairs(chosen.where(~looks), F.split("text", r"[\x20\x09-\x0D]+"))
+    ordinary = pairs(chosen.where(~(looks | worth_a_look(F.col("text"), RANDOM))), F.split("text", r"[\x20\x09-\x0D]+"))
     # Keys drawn from letters of both cases and digits, not only from hexadecimal digits, are as random.
     out, flat, words = [], 1.0 / len(ALPHABET), sum(ordinary.values())
     single = {b: (sum(ordinary.get(a + b, 0) for a in ALPHABET) + 0.5) / (words + 0.5 * len(ALPHABET)) for b in ALPHABET}
