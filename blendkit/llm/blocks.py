@@ -47,14 +47,19 @@ def deal(docs: DataFrame, block: str, size: int, block_bytes: int, text: str = "
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays as bytes; unsigned and non-negative integers in as few bytes as they need."""
+    """Arrays as bytes; unsigned and non-negative integers in as few bytes as they need.
+
+    The first bytes of all values stand together, then the second ones, and so on: the
+    high bytes of sorted keys and small counts hardly change, and shuffles compress them.
+    """
     out = []
     for a in arrays:
         if a.dtype.kind in "iu" and len(a) and a.dtype.itemsize > 1 and a.min() >= 0:
             a = a.astype(np.min_scalar_type(int(a.max())))
         elif a.dtype.kind == "b":
             a = a.view(np.uint8)
-        out += [struct.pack("<4sI", a.dtype.str[1:].encode(), len(a)), a.tobytes()]
+        a = np.ascontiguousarray(a)
+        out += [struct.pack("<4sI", a.dtype.str[1:].encode(), len(a)), a.view(np.uint8).reshape(len(a), a.dtype.itemsize).T.tobytes()]
     return b"".join(out)
 
 
@@ -62,9 +67,10 @@ def unpack(body: bytes) -> list[np.ndarray]:
     out, at = [], 0
     while at < len(body):
         kind, n = struct.unpack_from("<4sI", body, at)
-        a = np.frombuffer(body, np.dtype(kind.rstrip(b"\0").decode()), n, at + 8)
-        out.append(a)
-        at += 8 + a.nbytes
+        dtype = np.dtype(kind.rstrip(b"\0").decode())
+        planes = np.frombuffer(body, np.uint8, n * dtype.itemsize, at + 8).reshape(dtype.itemsize, n)
+        out.append(np.ascontiguousarray(planes.T).reshape(-1).view(dtype))
+        at += 8 + planes.nbytes
     return out
 
 

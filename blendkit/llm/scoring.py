@@ -73,18 +73,22 @@ def corpus_statistics(docs: DataFrame, size: int) -> tuple[int, int, np.ndarray]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
+            words, times = [], []
             for at in range(0, len(b), 2500):
                 t = Tokens(b.slice(at, 2500))
                 n = t.word_counts()
                 n[t.start] = 0
+                words.append(t.words[n > 0])
+                times.append(n[n > 0])
                 keys, _, _, pairs = t.pairs()
                 kept = (pairs > 0) & (keys < np.uint64(min(share * 2.0**64, 2.0**64 - 2048)))
-                words = B.ask(0, parts, t.words[n > 0], n[n > 0])
-                yield from words.to_batches()
                 # Pairs go to parts of their own, spread over the whole range again.
                 spread = (keys[kept].astype(np.float64) / share).clip(0, 2.0**64 - 2048).astype(np.uint64)
                 asked = B.ask(1, parts, spread, keys[kept], pairs[kept])
                 yield from asked.set_column(1, "to_part", pa.array(asked["to_part"].to_numpy() + parts, pa.int32())).to_batches()
+            if words:
+                keys, number = np.unique(np.concatenate(words), return_inverse=True)
+                yield from B.ask(0, parts, keys, np.bincount(number, np.concatenate(times)).astype(np.int64)).to_batches()
 
     def total(table: pa.Table) -> pa.Table:
         bodies = [B.unpack(b.as_buffer()) for b in table["body"]]
