@@ -191,8 +191,8 @@ def shape_stats_sql(xs: list[str]) -> dict[str, str]:
     m2, m3, m4, m = _central(xs, 2), _central(xs, 3), _central(xs, 4), _mean(xs)
     defined = f"{m2} > ({CONSTANT_SPREAD} * {m}) * ({CONSTANT_SPREAD} * {m})"
     return {
-        "Skew": fin(f"(CASE WHEN {defined} THEN {m3} / power({m2}, 1.5D) END)"),
-        "Kurt": fin(f"(CASE WHEN {defined} THEN {m4} / ({m2} * {m2}) - 3.0D END)"),
+        "Skew": fin(f"(CASE WHEN {defined} THEN try_divide({m3}, power({m2}, 1.5D)) END)"),
+        "Kurt": fin(f"(CASE WHEN {defined} THEN try_divide({m4}, {m2} * {m2}) - 3.0D END)"),
     }
 
 

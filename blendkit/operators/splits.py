@@ -1,64 +1,67 @@
 """Reproducible hold-out and k-fold assignment by key.
 
-Keys are ordered by a seeded 64-bit hash (ties broken by the key), which depends
-on nothing but the key and the seed: not on row order, partitioning or other
-columns.  Exact sizes need global ranks of the distinct keys.  Instead of one
-unpartitioned window, keys are range-bucketed by the top bits of the hash; a small
-per-bucket count table gives each bucket its offset, and ranks are computed by a
-window inside each bucket.  Hash values are uniform, so buckets are balanced.
+A key's side depends on a seeded hash of it and on cut points of the hash range.  The
+cut points that give exact sizes are found by counting: keys per leading hash digits,
+then the hashes in the one short stretch that holds the wanted rank.  Assigning a row
+is then a comparison, without ranking, and no number of keys changes the method.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TARGET_KEYS_PER_BUCKET = 200_000
-MAX_BUCKET_BITS = 16
+HASH_BITS = 63
+DIGIT_BITS = 12
+FEW_KEYS = 10_000
 
 
 def key_hash(key: Column, seed: int, salt: str) -> Column:
-    return F.xxhash64(key, F.lit(seed), F.lit(salt))
-
-
-def ranked_keys(df: DataFrame, key: str, seed: int, salt: str) -> tuple[DataFrame, int]:
-    """Distinct keys with their 0-based rank in hash order, and the key count."""
-    keys = df.select(key).distinct().withColumn("_h", key_hash(F.col(key), seed, salt))
-    d = keys.count()
-    bits = 0 if d <= TARGET_KEYS_PER_BUCKET else min(MAX_BUCKET_BITS, math.ceil(math.log2(d / TARGET_KEYS_PER_BUCKET)))
-    bucket = F.shiftrightunsigned(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("bigint")
-    keys = keys.withColumn("_b", bucket)
-    counts = sorted((r["_b"], r["count"]) for r in keys.groupBy("_b").count().collect())
-    offsets, run = [], 0
-    for b, c in counts:
-        offsets.append((b, run))
-        run += c
-    spark = df.sparkSession
-    off = F.broadcast(spark.createDataFrame(offsets, "_b BIGINT, _off BIGINT"))
-    # Within a bucket all hashes share their top bits, so signed order is hash order.
-    w = Window.partitionBy("_b").orderBy("_h", key)
-    ranked = keys.join(off, "_b").select(key, (F.col("_off") + F.row_number().over(w) - 1).alias("_rank"))
-    return ranked, d
-
-
-def holdout_flags(df: DataFrame, key: str, share: float = 0.15, seed: int = 42) -> DataFrame:
+    """A pseudo-random integer from 0 to 2**63 - 1."""
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed), F.lit(salt)), 1)
+
+
+def hash_cut(hashes: DataFrame, rank: int, few_keys: int = FEW_KEYS) -> int:
+    """The value that exactly ``rank`` of the distinct hashes in column ``h`` are below."""
+    low, width, below = 0, HASH_BITS, 0
+    while True:
+        inside = hashes.where((F.col("h") >= low) & (F.col("h") <= low + (1 << width) - 1))
+        step = max(0, width - DIGIT_BITS)
+        digit = F.shiftrightunsigned(F.col("h") - F.lit(low), step)
+        counts = sorted((r["d"], r["count"]) for r in inside.groupBy(digit.alias("d")).count().collect())
+        for d, count in counts:
+            if below + count > rank:
+                break
+            below += count
+        else:
+            return low + (1 << width)
+        low, width = low + (d << step), step
+        if count <= few_keys or not step:
+            rows = hashes.where((F.col("h") >= low) & (F.col("h") <= low + (1 << width) - 1)).collect()
+            return sorted(r["h"] for r in rows)[rank - below]
+
+
+def _keys(df: DataFrame, key: str, seed: int, salt: str) -> tuple[DataFrame, DataFrame, int]:
+    keys = df.select(key).distinct()
+    hashes = keys.select(key_hash(F.col(key), seed, salt).alias("h"))
+    return keys, hashes, keys.count()
+
+
+def holdout_flags(df: DataFrame, key: str, share: float = 0.15, seed: int = 42, few_keys: int = FEW_KEYS) -> DataFrame:
     """``(key, is_holdout)`` per distinct key; exactly ``ceil(share * d)`` keys held out."""
-    ranked, d = ranked_keys(df, key, seed, "holdout")
-    k = math.ceil(share * d - 1e-9)
-    return ranked.select(key, (F.col("_rank") < F.lit(k)).alias("is_holdout"))
+    keys, hashes, d = _keys(df, key, seed, "holdout")
+    cut = hash_cut(hashes, math.ceil(share * d - 1e-9), few_keys)
+    return keys.select(key, (key_hash(F.col(key), seed, "holdout") < F.lit(min(cut, 2**63 - 1))).alias("is_holdout"))
 
 
-def fold_assignment(df: DataFrame, key: str, folds: int = 5, seed: int = 42) -> DataFrame:
+def fold_assignment(df: DataFrame, key: str, folds: int = 5, seed: int = 42, few_keys: int = FEW_KEYS) -> DataFrame:
     """``(key, fold)`` per distinct key; fold sizes in keys differ by at most one."""
-    ranked, _ = ranked_keys(df, key, seed, f"kfold{folds}")
-    return ranked.select(key, F.pmod(F.col("_rank"), F.lit(folds)).cast("int").alias("fold"))
-
-
-def with_holdout(df: DataFrame, key: str, share: float = 0.15, seed: int = 42) -> DataFrame:
-    return df.join(holdout_flags(df, key, share, seed), key)
-
-
-def with_folds(df: DataFrame, key: str, folds: int = 5, seed: int = 42) -> DataFrame:
-    return df.join(fold_assignment(df, key, folds, seed), key)
+    salt = f"kfold{folds}"
+    keys, hashes, d = _keys(df, key, seed, salt)
+    fold = F.lit(0)
+    for i in range(1, folds):
+        cut = hash_cut(hashes, d * i // folds, few_keys)
+        fold = fold + (key_hash(F.col(key), seed, salt) >= F.lit(min(cut, 2**63 - 1))).cast("int")
+    return keys.select(key, fold.alias("fold"))

@@ -2,23 +2,24 @@
 
 Input: ``(file, line_no, line)``.  Each file's line 1 is its header, and columns are
 matched by header name, so files may order their columns differently.  Every step
-is a column expression on the line plus a broadcast join to the per-file headers
-(one short row per file): the lines of a file are never gathered in one place.
+is a column expression on the line plus a join to the per-file headers, which hold the
+position of each wanted column: the lines of a file are never gathered in one place.
 
 Bad lines go to a quarantine table with a reason instead of the typed table:
 
 * ``field_count`` - the line has a different number of fields than its header,
 * ``bad_cell``    - a cell is neither a number, a missing token nor an infinity,
-* ``missing_id``  - the ``ID`` cell is empty, a missing token or not an integer,
+* ``missing_id``  - the ``ID`` cell is empty, a missing token or not a 64-bit integer,
 * ``missing_label`` - a label cell is missing (training files only),
-* ``header``      - the file's header lacks a required column (every line of it).
+* ``header``      - the file's header lacks a required column (every line of it),
+* ``no_header``   - the file has no first line (every line of it).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendkit.schema import DEFAULT, BlendSchema
@@ -36,12 +37,10 @@ class ParsedLines:
     quarantine: DataFrame  # file, line_no, line, reason
 
 
-def _cell_value(c: str) -> str:
-    tokens = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
-    return (f"CASE WHEN {c} IN ({tokens}) THEN CAST(NULL AS DOUBLE) "
-            f"WHEN {c} = 'inf' THEN CAST('Infinity' AS DOUBLE) "
-            f"WHEN {c} = '-inf' THEN CAST('-Infinity' AS DOUBLE) "
-            f"WHEN {c} RLIKE '{DECIMAL}' THEN CAST({c} AS DOUBLE) END")
+def _number(c: Column) -> Column:
+    """Value of a cell that passed :func:`_cell_ok`; null for missing tokens."""
+    return (F.when(c == "inf", F.lit(float("inf"))).when(c == "-inf", F.lit(float("-inf")))
+            .when(c.rlike(DECIMAL), c.try_cast("double")))
 
 
 def parse_lines(lines: DataFrame, value_cols: list[str], required_nonnull: list[str],
@@ -49,38 +48,32 @@ def parse_lines(lines: DataFrame, value_cols: list[str], required_nonnull: list[
     """Parse files of ``lines`` whose name starts with ``prefix`` into typed rows."""
     if prefix:
         lines = lines.filter(F.col("file").startswith(prefix))
-    required = [key] + value_cols
-    headers = (lines.filter(F.col("line_no") == 1)
-               .select("file", F.regexp_replace("line", "\r$", "").alias("header")))
-    header_names = F.split(F.col("header"), ",", -1)
-    lacks = F.filter(F.array(*[F.lit(c) for c in required]), lambda c: ~F.array_contains(header_names, c))
-    headers = headers.select("file", "header", F.array_join(lacks, ",").alias("_lacks"))
-    body = (lines.filter(F.col("line_no") > 1)
-            .join(F.broadcast(headers), "file")
-            .filter((F.col("line") != F.lit("")) & (F.col("line") != F.col("header"))))
-    cells = F.transform(F.split(F.regexp_replace("line", "\r$", ""), ",", -1),
-                        lambda c: F.regexp_replace(F.trim(c), r'^"(.*)"$', "$1"))
-    body = body.select("file", "line_no", "line", "_lacks", cells.alias("_cells"),
-                       F.split(F.col("header"), ",", -1).alias("_names"))
-    same_count = F.size("_cells") == F.size("_names")
-    body = body.withColumn("_row", F.when(same_count, F.map_from_arrays("_names", "_cells")))
-    all_cells_ok = F.forall("_cells", _cell_ok)
-    id_text = F.element_at("_row", F.lit(key))
-    reason = (F.when(F.col("_lacks") != "", F.lit("header"))
-              .when(~same_count, F.lit("field_count"))
-              .when(~all_cells_ok, F.lit("bad_cell"))
-              .when(~id_text.rlike(INTEGER), F.lit("missing_id")))
-    for c in required_nonnull:
-        reason = reason.when(F.expr(_cell_value("element_at(_row, '" + c + "')")).isNull(), F.lit("missing_label"))
+    wanted = [key] + value_cols
+    lines = lines.withColumn("_text", F.regexp_replace("line", "\r$", ""))
+    names = F.split("_text", ",", -1)
+    places = F.transform(F.array(*[F.lit(c) for c in wanted]), lambda c: F.array_position(names, c).cast("int"))
+    headers = lines.filter(F.col("line_no") == 1).select(
+        "file", F.col("_text").alias("_header"), F.size(names).alias("_fields"), places.alias("_places"))
+    body = (lines.filter((F.col("line_no") > 1) & (F.col("_text") != "")).join(headers, "file", "left")
+            .filter(F.col("_header").isNull() | (F.col("_text") != F.col("_header"))))
+    cells = F.transform(F.split("_text", ",", -1), lambda c: F.regexp_replace(F.trim(c), r'^"(.*)"$', "$1"))
+    body = body.select("file", "line_no", "line", "_fields", "_places", cells.alias("_cells"))
+    body = body.withColumn("_own", F.transform("_places", lambda i: F.get("_cells", i - 1)))
+    needed = F.array(*[F.lit(wanted.index(c)) for c in required_nonnull]).cast("array<int>")
+    reason = (F.when(F.col("_fields").isNull(), "no_header")
+              .when(F.array_contains("_places", 0), "header")
+              .when(F.size("_cells") != F.col("_fields"), "field_count")
+              .when(~F.forall("_cells", _cell_ok), "bad_cell")
+              .when(~F.get("_own", F.lit(0)).rlike(INTEGER) | F.get("_own", F.lit(0)).try_cast("bigint").isNull(), "missing_id")
+              .when(F.exists(needed, lambda i: F.get("_own", i).isin(*MISSING_TOKENS)), "missing_label"))
     body = body.withColumn("reason", reason)
     quarantine = body.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
     good = body.filter(F.col("reason").isNull()).select(
-        "file", "line_no", id_text.cast("bigint").alias(key),
-        *[F.expr(_cell_value(f"element_at(_row, '{c}')")).alias(c) for c in value_cols])
-    return ParsedLines(good, quarantine)
+        "file", "line_no", F.get("_own", F.lit(0)).try_cast("bigint").alias(key), F.transform("_own", _number).alias("_numbers"))
+    return ParsedLines(good.select("file", "line_no", key, *[F.get("_numbers", F.lit(i)).alias(c) for i, c in enumerate(value_cols, 1)]), quarantine)
 
 
-def _cell_ok(c):
+def _cell_ok(c: Column) -> Column:
     tokens = [F.lit(t) for t in MISSING_TOKENS + ("inf", "-inf")]
     return c.isin(*tokens) | c.rlike(DECIMAL)
 

@@ -101,3 +101,14 @@ def test_stream_ingest_survives_restarts(spark, odd_dir, scratch):
 @pytest.mark.parametrize("name", ["stream_missing_counts", "stream_fraction_sum_audit", "stream_ingest_train_csv"])
 def test_registered_streams_run_on_tables(spark, sf0001, name):
     assert getattr(SQ, name)(spark, sf0001).count() > 0
+
+
+def test_odd_ids_headers_and_files(spark):
+    from blendkit.sources.csv_lines import parse_lines
+    # Invented lines: an ID too long for 64 bits, a header with a carriage return and its copy, a file without header.
+    rows = [("a", 1, "x,ID\r"), ("a", 2, "1.5,7"), ("a", 3, "x,ID"), ("a", 4, "2,12345678901234567890"), ("a", 5, "inf,8\r"), ("a", 6, ""),
+            ("b", 2, "1,2"), ("c", 1, "ID,y"), ("c", 2, "1,2"), ("d", 1, "ID,x"), ("d", 2, "3,NA")]
+    parsed = parse_lines(spark.createDataFrame(rows, "file STRING, line_no BIGINT, line STRING"), ["x"], ["x"])
+    assert {tuple(r) for r in parsed.good.collect()} == {("a", 2, 7, 1.5), ("a", 5, 8, math.inf)}
+    assert {(r["file"], r["line_no"], r["reason"]) for r in parsed.quarantine.collect()} == {
+        ("a", 4, "missing_id"), ("b", 2, "no_header"), ("c", 2, "header"), ("d", 2, "missing_label")}

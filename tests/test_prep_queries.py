@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 import pytest
@@ -109,3 +110,14 @@ def test_feature_target_corr_shape(spark, sf0001):
     assert len(got) == 3540
     c = got["corr"].dropna()
     assert ((c >= -1) & (c <= 1)).all()
+
+
+@pytest.mark.parametrize("few_keys", [1, 50])
+def test_splits_do_not_depend_on_size_or_order(spark, odd_dir, few_keys):
+    from blendkit.operators.splits import fold_assignment, holdout_flags
+    table = spark.read.parquet(os.path.join(odd_dir, "blend_train.parquet"))
+    shuffled = table.repartition(7, "BlendProperty1")
+    for split in (holdout_flags, fold_assignment):
+        want = {tuple(r) for r in split(table, "ID").collect()}
+        assert {tuple(r) for r in split(shuffled, "ID", few_keys=few_keys).collect()} == want
+        assert {tuple(r) for r in split(table, "ID", seed=7).collect()} != want
