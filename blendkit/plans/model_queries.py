@@ -1,9 +1,8 @@
 """Model jobs: single learners, stacked ensembles, tuning, validation, publishing and scoring.
 
-Registered runs use ``QUERY_CONFIG``: the full structure (five learners, five
-folds, seed 42, ridge meta-model, clip bounds, all rows and all ten labels) with
-the compact tree budget of :data:`blendkit.operators.learners.COMPACT`.  Pass
-``FULL_CONFIG`` for the full-size ensembles.
+Jobs fit the full-size ensembles: 800 boosting rounds, 300-tree forests, five folds and
+all ten labels, which takes hours.  Functions that take a ``config`` also accept a smaller
+one, such as :data:`blendkit.operators.stacking.COMPACT_CONFIG`, for a trial run.
 
 Fitted models are saved under the shared folder, keyed by the training table's
 path, size and modification time and by the settings.  A job that needs a model
@@ -25,7 +24,7 @@ from blendkit.operators.features import BlendFeaturizer
 from blendkit.operators.learners import LEARNERS, LearnerSettings, make_learner
 from blendkit.operators.splits import fold_assignment, holdout_flags
 from blendkit.operators.stacking import (
-    COMPACT_CONFIG,
+    FULL_CONFIG,
     BlendModel,
     StackConfig,
     assemble,
@@ -40,7 +39,7 @@ from blendkit.schema import DEFAULT as S
 from blendkit.sources.store import exists, fingerprint, read_json, write_json
 from blendkit.sources.tables import BLEND_TEST, BLEND_TRAIN, read_table, run_dir, shared_dir, table_path
 
-QUERY_CONFIG = COMPACT_CONFIG
+QUERY_CONFIG = FULL_CONFIG
 STORE_FORMAT = "blend-model-1"
 HOLDOUT_SHARE = 0.15
 
@@ -87,29 +86,29 @@ def learner_holdout_predictions(spark: SparkSession, sf_dir: str, learner: str,
     return spark.read.parquet(f"{out}/predictions")
 
 
-def learner_gbt_shallow(spark: SparkSession, sf_dir: str) -> DataFrame:
+def learner_gbt_shallow(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Leaf-limited boosted trees per label, fitted on held-in rows, predicting the hold-out."""
-    return learner_holdout_predictions(spark, sf_dir, "gbt_shallow")
+    return learner_holdout_predictions(spark, sf_dir, "gbt_shallow", config)
 
 
-def learner_gbt_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
+def learner_gbt_deep(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Depth-limited boosted trees per label on held-in rows, predicting the hold-out."""
-    return learner_holdout_predictions(spark, sf_dir, "gbt_deep")
+    return learner_holdout_predictions(spark, sf_dir, "gbt_deep", config)
 
 
-def learner_gbt_mape(spark: SparkSession, sf_dir: str) -> DataFrame:
+def learner_gbt_mape(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Relative-error boosted trees per label on held-in rows, predicting the hold-out."""
-    return learner_holdout_predictions(spark, sf_dir, "gbt_mape")
+    return learner_holdout_predictions(spark, sf_dir, "gbt_mape", config)
 
 
-def learner_extra_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
+def learner_extra_trees(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Unbootstrapped randomised forest per label on held-in rows, predicting the hold-out."""
-    return learner_holdout_predictions(spark, sf_dir, "extra_trees")
+    return learner_holdout_predictions(spark, sf_dir, "extra_trees", config)
 
 
-def learner_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def learner_random_forest(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Bootstrapped random forest per label on held-in rows, predicting the hold-out."""
-    return learner_holdout_predictions(spark, sf_dir, "random_forest")
+    return learner_holdout_predictions(spark, sf_dir, "random_forest", config)
 
 
 # --- ridge meta-learner with stand-in predictions -----------------------------------
@@ -146,9 +145,9 @@ def full_model(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CON
     return train_blend_model(spark, read_table(spark, sf_dir, BLEND_TRAIN), config, path), path
 
 
-def stack_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stack_fit(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Per label: meta weights, intercept, clip bounds and OOF error of the fitted stack."""
-    model, _ = full_model(spark, sf_dir)
+    model, _ = full_model(spark, sf_dir, config)
     rows = []
     for t in model.targets:
         st = model.stacks[t]
@@ -158,30 +157,30 @@ def stack_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
                                  ", intercept DOUBLE, p01 DOUBLE, p99 DOUBLE, oof_mape DOUBLE")
 
 
-def oof_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def oof_predictions(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """OOF predictions of the five learners for every training row and label."""
-    model, path = full_model(spark, sf_dir)
+    model, path = full_model(spark, sf_dir, config)
     return oof_table(spark, path, model.targets).select(
         S.key, "fold", "target", "label", *[F.col(f"pred_{n}") for n in LEARNERS])
 
 
-def oof_mape(spark: SparkSession, sf_dir: str) -> DataFrame:
+def oof_mape(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Unclipped OOF error of each label's meta-model."""
-    model, _ = full_model(spark, sf_dir)
+    model, _ = full_model(spark, sf_dir, config)
     rows = [(t, model.stacks[t].n_rows, model.stacks[t].oof_mape) for t in model.targets]
     return spark.createDataFrame(rows, "target STRING, n BIGINT, oof_mape DOUBLE")
 
 
-def multi_target_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def multi_target_fit(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Independent stacks for all ten labels over one shared feature table."""
-    model, _ = full_model(spark, sf_dir)
+    model, _ = full_model(spark, sf_dir, config)
     rows = [(t, model.stacks[t].n_rows, model.stacks[t].oof_mape) for t in model.targets]
     return spark.createDataFrame(rows, "target STRING, n_rows BIGINT, oof_mape DOUBLE")
 
 
-def multi_target_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
+def multi_target_predict(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Clipped stacked predictions of all ten labels for every scoring blend."""
-    model, _ = full_model(spark, sf_dir)
+    model, _ = full_model(spark, sf_dir, config)
     return model.predict(read_table(spark, sf_dir, BLEND_TEST))
 
 
@@ -224,17 +223,17 @@ def validation_run(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY
     return oof, val
 
 
-def validate_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def validate_job(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Hold out 15% of blends, fit all stacks on the rest, report OOF and validation MAPE."""
-    oof, val = validation_run(spark, sf_dir)
+    oof, val = validation_run(spark, sf_dir, config)
     report = score_table(spark, oof, val)
     report.show(truncate=False)
     return report
 
 
-def score_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def score_report(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """The validation run's report: OOF and validation MAPE, accuracy and a Mean row."""
-    return validate_job(spark, sf_dir)
+    return validate_job(spark, sf_dir, config)
 
 
 def write_predictions(pred: DataFrame, out: str) -> DataFrame:
@@ -246,14 +245,13 @@ def write_predictions(pred: DataFrame, out: str) -> DataFrame:
     return stored
 
 
-def _published_pointer(spark: SparkSession, sf_dir: str, scope: str) -> str:
-    train = table_path(sf_dir, BLEND_TRAIN)
-    key = hashlib.sha1("|".join([train, fingerprint(spark, train), scope, STORE_FORMAT]).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/blendkit/published/{scope}-{key}"
+def published_dir(spark: SparkSession, sf_dir: str, name: str) -> str:
+    """Where the jobs over one table folder keep what they publish; each run replaces it."""
+    return f"{shared_dir(spark)}/blendkit/published/{hashlib.sha1(sf_dir.rstrip('/').encode()).hexdigest()[:16]}/{name}"
 
 
 def publish(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG, tuned: bool = False) -> DataFrame:
-    out = run_dir(spark, "publish-tuned" if tuned else "publish")
+    out = published_dir(spark, sf_dir, "tuned" if tuned else "plain")
     oof85, val85 = validation_run(spark, sf_dir, config, tuned)
     train = read_table(spark, sf_dir, BLEND_TRAIN)
     path = model_path(spark, sf_dir, "full-tuned" if tuned else "full", config)
@@ -266,36 +264,32 @@ def publish(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG
     reports.write.mode("overwrite").parquet(f"{out}/report")
     spark.read.parquet(f"{out}/report").show(30, truncate=False)
     stored = write_predictions(model.predict(read_table(spark, sf_dir, BLEND_TEST)), out)
-    write_json(spark, _published_pointer(spark, sf_dir, "tuned" if tuned else "plain"), {"model": path, "output": out})
+    write_json(spark, f"{out}/current-model", {"model": path})
     return stored
 
 
-def publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_job(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Validate, refit on all training blends, write the predictions CSV and keep the model."""
-    return publish(spark, sf_dir)
+    return publish(spark, sf_dir, config)
 
 
-def tuned_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tuned_publish_job(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """As publish_job, with the leaf-limited booster tuned per label before each stack fit."""
-    return publish(spark, sf_dir, tuned=True)
+    return publish(spark, sf_dir, config, tuned=True)
 
 
 def published_model_path(spark: SparkSession, sf_dir: str) -> str:
-    """The model publish_job saved for this training table; fitted now if there is none yet."""
-    pointer = _published_pointer(spark, sf_dir, "plain")
-    if exists(spark, pointer):
-        path = read_json(spark, pointer)["model"]
-        if exists(spark, f"{path}/model.json"):
-            return path
-    _, path = full_model(spark, sf_dir)
-    write_json(spark, pointer, {"model": path})
-    return path
+    """The model that publish_job saved last; the training table is not looked at."""
+    pointer = f"{published_dir(spark, sf_dir, 'plain')}/current-model"
+    if not exists(spark, pointer):
+        raise FileNotFoundError(f"no published model for {sf_dir}: run publish_job first")
+    return read_json(spark, pointer)["model"]
 
 
 def score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the scoring blends with the saved model only, and write the predictions CSV."""
     model = BlendModel.load(spark, published_model_path(spark, sf_dir))
-    return write_predictions(model.predict(read_table(spark, sf_dir, BLEND_TEST)), run_dir(spark, "score"))
+    return write_predictions(model.predict(read_table(spark, sf_dir, BLEND_TEST)), published_dir(spark, sf_dir, "scored"))
 
 
 def stream_score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -369,9 +363,8 @@ def tune_for(spark: SparkSession, raw: DataFrame, path: str, config: StackConfig
     return {t: config.settings.tuned(b) for t, b in best.items()}
 
 
-def tune_boosting(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tune_boosting(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG) -> DataFrame:
     """Best leaf-limited booster settings per label from seeded trials and 3-fold CV."""
-    config = QUERY_CONFIG
     path = model_path(spark, sf_dir, "tuning", config)
     best = tune_boosting_table(spark, read_table(spark, sf_dir, BLEND_TRAIN), path, config)
     rows = [(t, b["trials"], b["num_leaves"], b["cv_mape"], b["learning_rate"], b["feature_fraction"],

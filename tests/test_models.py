@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blendkit.operators.learners import COMPACT, LEARNERS
+from blendkit.operators.stacking import COMPACT_CONFIG
 from blendkit.operators.stacking import BlendModel, StackConfig, fit_ridge, train_blend_model
 from blendkit.plans import model_queries as M
 from blendkit.schema import DEFAULT as S
@@ -49,12 +50,12 @@ def test_ridge_meta_query_matches_numpy(spark, sf0001):
 
 @pytest.fixture(scope="module")
 def fitted(spark, sf0001):
-    model, path = M.full_model(spark, sf0001)
+    model, path = M.full_model(spark, sf0001, COMPACT_CONFIG)
     return model, path
 
 
 def test_stack_fit_report(spark, sf0001, fitted):
-    got = to_pandas(M.stack_fit(spark, sf0001))
+    got = to_pandas(M.stack_fit(spark, sf0001, COMPACT_CONFIG))
     raw = duck(sf0001, "SELECT * FROM blend_train")
     assert list(got.target) == S.target_cols
     assert (got.n_rows == len(raw)).all()
@@ -66,7 +67,7 @@ def test_stack_fit_report(spark, sf0001, fitted):
 
 
 def test_oof_predictions_cover_every_row(spark, sf0001, fitted):
-    oof = to_pandas(M.oof_predictions(spark, sf0001))
+    oof = to_pandas(M.oof_predictions(spark, sf0001, COMPACT_CONFIG))
     raw = duck(sf0001, "SELECT ID FROM blend_train")
     assert len(oof) == len(raw) * 10
     preds = oof[[f"pred_{n}" for n in LEARNERS]].to_numpy()
@@ -81,7 +82,7 @@ def test_oof_predictions_cover_every_row(spark, sf0001, fitted):
 
 def test_predictions_finite_within_bounds_and_row_independent(spark, sf0001, fitted):
     model, _ = fitted
-    wide = to_pandas(M.multi_target_predict(spark, sf0001))
+    wide = to_pandas(M.multi_target_predict(spark, sf0001, COMPACT_CONFIG))
     test = duck(sf0001, "SELECT ID FROM blend_test")
     assert len(wide) == len(test)
     for t in S.target_cols:
@@ -106,7 +107,7 @@ def test_saved_model_scores_identically(spark, sf0001, fitted):
 
 
 def test_publish_then_score_job_agree(spark, sf0001):
-    pub = to_pandas(M.publish_job(spark, sf0001)).sort_values("ID").reset_index(drop=True)
+    pub = to_pandas(M.publish_job(spark, sf0001, COMPACT_CONFIG)).sort_values("ID").reset_index(drop=True)
     sc = to_pandas(M.score_job(spark, sf0001)).sort_values("ID").reset_index(drop=True)
     assert list(pub.columns) == ["ID"] + S.target_cols
     pd.testing.assert_frame_equal(pub, sc)
@@ -115,7 +116,7 @@ def test_publish_then_score_job_agree(spark, sf0001):
 
 
 def test_validate_report_shape(spark, sf0001):
-    rep = to_pandas(M.validate_job(spark, sf0001))
+    rep = to_pandas(M.validate_job(spark, sf0001, COMPACT_CONFIG))
     assert list(rep.target) == S.target_cols + ["Mean"]
     body = rep.iloc[:-1]
     np.testing.assert_allclose(rep.iloc[-1][["oof_mape", "val_mape", "accuracy"]].to_numpy(dtype=float),
@@ -124,7 +125,7 @@ def test_validate_report_shape(spark, sf0001):
 
 
 def test_learner_beats_mean_on_holdout(spark, sf001):
-    pred = to_pandas(M.learner_random_forest(spark, sf001))
+    pred = to_pandas(M.learner_random_forest(spark, sf001, COMPACT_CONFIG))
     raw = duck(sf001, "SELECT * FROM blend_train")
     from blendkit.operators.splits import holdout_flags
     flags = to_pandas(holdout_flags(spark.read.parquet(f"{sf001}/blend_train.parquet"), "ID"))
