@@ -39,8 +39,8 @@ def shingle_sets(column, size: int) -> Iterator[np.ndarray]:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Bits that the shingles hash to, in 64-bit words; eight to sixteen bits per shingle."""
-    n = 1 << max(0, int(len(shingles) * 8 - 1).bit_length() - 6)
+    """Bits that the shingles hash to, in 64-bit words; four to eight bits per shingle."""
+    n = 1 << max(0, int(len(shingles) * 4 - 1).bit_length() - 6)
     place = (shingles * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(20)
     out = np.zeros(n * 64, np.uint8)
     out[(place % np.uint64(n * 64)).astype(np.int64)] = 1
@@ -82,7 +82,8 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            keys, n = np.unique(np.concatenate([*shingle_sets(b["text"], size), np.zeros(0, np.uint64)]), return_counts=True)
+            sets = [np.concatenate(list(shingle_sets(b["text"].slice(at, 1000), size))) for at in range(0, len(b), 1000)]
+            keys, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
             many = n >= 3
             yield pa.RecordBatch.from_arrays([pa.array(keys[many].view(np.int64)), pa.array(n[many]), pa.array(np.full(many.sum(), len(b)))], ["key", "n", "rows"])
 
