@@ -177,8 +177,8 @@ def sample_pieces(docs: DataFrame, model: str, seed: int = 0, flatten: float = 1
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model, flatten)
         for whole in batches:
-            for at in range(0, len(whole), 2500):
-                b = whole.slice(at, 2500)
+            for at in range(0, len(whole), 600):
+                b = whole.slice(at, 600)
                 keys = mix(b["doc_id"].cast(pa.int64()).fill_null(-1).to_numpy().astype(np.uint64) + np.uint64(seed) * _STEP)
                 ids = [_spell(vocabulary, i).astype(np.int32) for i in _draw(vocabulary, [t or "" for t in b["text"].to_pylist()], keys)]
                 offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
