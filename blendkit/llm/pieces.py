@@ -3,8 +3,8 @@
 A text is cut before each space and around control characters, and after 24 characters
 where no space comes.  Each part has a lattice of the vocabulary's pieces.  Going forward,
 every position gets the summed probability of all ways to reach it; going back from the
-end, a piece is drawn among those that end there, in proportion to their share.  All parts
-of a batch are filtered and drawn together with NumPy.  The draws are hashes of the row's
+end, a piece is drawn among those that end there, in proportion to their share.  New
+parts of a batch are filtered together with NumPy and kept for the next; all are drawn together.  The draws are hashes of the row's
 key, the part's number and a seed, so a row is cut alike on every run and machine.
 
 Space is part of pieces, and characters that the vocabulary lacks become their bytes, so
@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendkit.llm.words import mix
+from blendkit.llm.words import mix, text_slices
 from blendkit.sources.tables import read_table
 
 LONGEST = 24
+KEPT_PARTS = 150_000
+SLICE_BYTES = 1 << 19  # of text handled at once
 PART = re.compile(r" ?[^\x00-\x20]{1,%d}|[\x00-\x20]" % (LONGEST - 1))
 SPACE = "▁"  # how vocabularies write a space
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -64,7 +67,7 @@ class PieceVocabulary:
 
     @staticmethod
     def hashes(codes: np.ndarray, n: int) -> np.ndarray:
-        h = np.full(max(0, len(codes) - n + 1), n, np.uint64)
+        h = np.ones(max(0, len(codes) - n + 1), np.uint64)
         for i in range(n):
             h = (h ^ codes[i:i + len(h)].astype(np.uint64)) * _STEP
             h ^= h >> np.uint64(29)
@@ -83,63 +86,98 @@ def _arcs(vocabulary: PieceVocabulary, parts: list[str]):
     chars = np.flatnonzero(np.arange(len(codes)) < end_of)
     c = codes[chars].astype(np.int64)
     found = [(chars, chars + 1, np.where(c < 128, vocabulary.byte_ids[np.minimum(c, 127)], vocabulary.size + c), np.full(len(c), vocabulary.rare))]
+    h = np.ones(len(chars), np.uint64)
     for n in range(1, LONGEST + 1):
-        chars = chars[chars + n <= end_of[chars]]
+        inside = chars + n <= end_of[chars]
+        chars, h = chars[inside], h[inside]
         if not len(chars):
             break
-        h = np.full(len(chars), n, np.uint64)
-        for i in range(n):
-            h = (h ^ codes[chars + i].astype(np.uint64)) * _STEP
-            h ^= h >> np.uint64(29)
+        h = (h ^ codes[chars + (n - 1)].astype(np.uint64)) * _STEP
+        h ^= h >> np.uint64(29)
         maybe = vocabulary.likely[h & np.uint64((1 << 22) - 1)]
-        at, h = chars[maybe], h[maybe]
-        place = np.minimum(np.searchsorted(vocabulary.hash, h), len(vocabulary.hash) - 1)
-        real = vocabulary.hash[place] == h
+        at, likely = chars[maybe], h[maybe]
+        place = np.minimum(np.searchsorted(vocabulary.hash, likely), len(vocabulary.hash) - 1)
+        real = vocabulary.hash[place] == likely
         found.append((at[real], at[real] + n, vocabulary.id[place[real]], vocabulary.p[place[real]]))
     return first, size, *(np.concatenate(x) for x in zip(*found))
 
 
-def _draw(vocabulary: PieceVocabulary, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
+class Lattices:
+    """Lattices of the parts met so far, ready for drawing; at :data:`KEPT_PARTS` all are forgotten.
+
+    Shares are whole numbers of 2**-32, computed for each part alone, so a part is cut alike
+    whatever else is in memory.
+    """
+
+    def __init__(self, vocabulary: PieceVocabulary):
+        self.vocabulary = vocabulary
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[str, int] = {}
+        self.first, self.last, self.until, self.start, self.piece = (np.zeros(0, np.int32) for _ in range(5))
+        self.bar = np.zeros(0, np.int64)
+
+    def find(self, split: list[list[str]]) -> np.ndarray:
+        """Numbers of all parts, in order; new ones get a lattice."""
+        if len(self.number) > KEPT_PARTS:
+            self.clear()
+        number, known = self.number, len(self.number)
+        which = np.array([number.setdefault(p, len(number)) for parts in split for p in parts], np.int32)
+        if len(number) > known:
+            self._add(list(islice(number, known, None)))
+        return which
+
+    def _add(self, parts: list[str]) -> None:
+        first, size, start, end, piece, p = _arcs(self.vocabulary, parts)
+        positions = int(first[-1] + size[-1]) + 1
+        order = np.argsort(end * (LONGEST + 1) + LONGEST - (end - start), kind="stable")
+        start, end, piece, p = start[order], end[order], piece[order], p[order]
+        reach = np.zeros(positions)
+        reach[first] = 1
+        depth = end - np.repeat(first, size + 1)[end]
+        by_depth = np.argsort(depth.astype(np.uint8), kind="stable")
+        cuts = np.searchsorted(depth[by_depth], np.arange(1, depth.max() + 2))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            now = by_depth[a:b]
+            np.add.at(reach, end[now], reach[start[now]] * p[now])
+        total = reach[start] * p / reach[end]
+        opens = np.flatnonzero(np.concatenate([[True], end[1:] != end[:-1]]))
+        arcs = np.diff(np.append(opens, len(end)))
+        for i in range(1, int(arcs.max())):
+            opens = opens[arcs > i]
+            arcs = arcs[arcs > i]
+            total[opens + i] += total[opens + i - 1]
+        until = np.zeros(positions, np.int64)
+        until[end] = np.arange(len(end))
+        at, arc = len(self.until), len(self.start)
+        bar = ((end + at) << 32) + np.minimum(total * 2.0**32, 2.0**32).astype(np.int64)
+        for name, more in (("first", first + at), ("last", first + size + at), ("until", until + arc), ("start", start + at), ("piece", piece), ("bar", bar)):
+            have = getattr(self, name)
+            setattr(self, name, np.concatenate([have, more.astype(have.dtype)]))
+
+
+def _draw(lattices: Lattices, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
     """Piece ids of each text."""
     split = [PART.findall(t) for t in texts]
-    number: dict[str, int] = {}
-    which = np.array([number.setdefault(p, len(number)) for parts in split for p in parts], np.int64)
     counts = np.array([len(s) for s in split])
-    if not len(which):
+    if not counts.sum():
         return [np.zeros(0, np.int64)] * len(texts)
-    first, size, start, end, piece, p = _arcs(vocabulary, list(number))
-    order = np.lexsort((start, end))
-    start, end, piece, p = start[order], end[order], piece[order], p[order]
-    reach = np.zeros(int(first[-1] + size[-1]) + 1)
-    reach[first] = 1
-    depth = end - np.repeat(first, size + 1)[end]
-    by_depth = np.argsort(depth, kind="stable")
-    cuts = np.searchsorted(depth[by_depth], np.arange(1, depth.max() + 2))
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        now = by_depth[a:b]
-        np.add.at(reach, end[now], reach[start[now]] * p[now])
-    share = reach[start] * p / reach[end]
-    total = np.cumsum(share)
-    opens = np.flatnonzero(np.concatenate([[True], end[1:] != end[:-1]]))
-    before = np.repeat(total[opens] - share[opens], np.diff(np.append(opens, len(end))))
-    until = np.zeros(len(reach), np.int64)
-    until[end[opens]] = np.append(opens[1:], len(end)) - 1
-    bar = end + np.clip(total - before, 0, 1)
+    which = lattices.find(split)
     place = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
     chance = mix(np.repeat(keys, counts) + place.astype(np.uint64) * _STEP)
-    alive = np.argsort(which.astype(np.uint32), kind="stable")  # equal parts together: their arcs are then near in memory
-    node, chance, steps = (first + size)[which[alive]], chance[alive], []
+    alive = np.argsort(which, kind="stable")  # equal parts together: their arcs are then near in memory
+    node, begin, chance, steps = lattices.last[which[alive]], lattices.first[which[alive]], chance[alive], []
+    length = np.zeros(len(which), np.int64)
     while len(alive):
         chance = mix(chance + _STEP)
-        u = (chance >> np.uint64(12)).astype(np.float64) / 2.0**52
-        arc = np.minimum(np.searchsorted(bar, node + u), until[node])
-        steps.append((alive, piece[arc]))
-        node = start[arc]
-        more = node != first[which[alive]]
-        alive, node, chance = alive[more], node[more], chance[more]
-    length = np.zeros(len(which), np.int64)
-    for who, _ in steps:
-        length[who] += 1
+        aim = (node.astype(np.int64) << 32) + (chance >> np.uint64(32)).astype(np.int64)
+        arc = np.minimum(np.searchsorted(lattices.bar, aim, "right"), lattices.until[node])
+        steps.append((alive, lattices.piece[arc]))
+        length[alive] += 1
+        node = lattices.start[arc]
+        more = node != begin
+        alive, node, begin, chance = alive[more], node[more], begin[more], chance[more]
     ends = np.cumsum(length)
     out = np.empty(ends[-1], np.int64)
     for i, (who, ids) in enumerate(steps):
@@ -176,11 +214,11 @@ def sample_pieces(docs: DataFrame, model: str, seed: int = 0, flatten: float = 1
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model, flatten)
+        lattices = Lattices(vocabulary)
         for whole in batches:
-            for at in range(0, len(whole), 600):
-                b = whole.slice(at, 600)
+            for b in text_slices(whole, SLICE_BYTES):
                 keys = mix(b["doc_id"].cast(pa.int64()).fill_null(-1).to_numpy().astype(np.uint64) + np.uint64(seed) * _STEP)
-                ids = [_spell(vocabulary, i).astype(np.int32) for i in _draw(vocabulary, [t or "" for t in b["text"].to_pylist()], keys)]
+                ids = [_spell(vocabulary, i).astype(np.int32) for i in _draw(lattices, [t or "" for t in b["text"].to_pylist()], keys)]
                 offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*(b[c] for c in columns), pa.ListArray.from_arrays(offsets, np.concatenate(ids))], [*columns, "pieces"])
 
@@ -194,10 +232,12 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = _vocabulary(model).written
-        for b in batches:
-            offsets, ids = b["pieces"].offsets.to_numpy(), b["pieces"].values.to_numpy()
-            texts = [b"".join([written[i] for i in ids[x:y].tolist()]).decode() for x, y in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([*(b[c] for c in columns), pa.array(texts, pa.string())], [*columns, "decoded"])
+        for whole in batches:
+            for at in range(0, len(whole), 300):
+                b = whole.slice(at, 300)
+                offsets, ids = b["pieces"].offsets.to_numpy(), b["pieces"].values.to_numpy()
+                texts = [b"".join([written[i] for i in ids[x:y].tolist()]).decode() for x, y in zip(offsets[:-1], offsets[1:])]
+                yield pa.RecordBatch.from_arrays([*(b[c] for c in columns), pa.array(texts, pa.string())], [*columns, "decoded"])
 
     return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit("").cast("string")).schema)
 

@@ -7,6 +7,7 @@ the column's bytes, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +58,16 @@ def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
+def text_slices(batch: pa.RecordBatch, size: int, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``size`` bytes of text each; a longer text is a run of its own."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy().astype(np.int64))
+    at = 0
+    while at < len(batch):
+        stop = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 @dataclass
 class Words:
     """Words in text order: byte range, row of the text they stand in, and hash."""
