@@ -20,11 +20,13 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MESSAGE = "to_block INT, from_part INT, body BINARY"
 ASKED = "from_block INT, to_part INT, body BINARY"
+HEAD = "<4s?QI"  # of a packed array: type, whether it holds steps, where they begin, length
 
 
 def spare_name(df: DataFrame, name: str) -> str:
@@ -47,30 +49,38 @@ def deal(docs: DataFrame, block: str, size: int, block_bytes: int, text: str = "
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays as bytes; unsigned and non-negative integers in as few bytes as they need.
+    """Arrays as compressed bytes; unsigned and non-negative integers in as few bytes as they need.
 
+    Sorted 64-bit keys are written as the steps between them, which need fewer bits.
     The first bytes of all values stand together, then the second ones, and so on: the
-    high bytes of sorted keys and small counts hardly change, and shuffles compress them.
+    high bytes of steps and small counts hardly change, and compress well.
     """
     out = []
     for a in arrays:
+        steps = a.dtype == np.uint64 and len(a) > 1 and bool((a[1:] >= a[:-1]).all())
+        if steps:
+            a = np.concatenate([a[:1], np.diff(a)])
+            first, a[0] = int(a[0]), 0
         if a.dtype.kind in "iu" and len(a) and a.dtype.itemsize > 1 and a.min() >= 0:
             a = a.astype(np.min_scalar_type(int(a.max())))
         elif a.dtype.kind == "b":
             a = a.view(np.uint8)
         a = np.ascontiguousarray(a)
-        out += [struct.pack("<4sI", a.dtype.str[1:].encode(), len(a)), a.view(np.uint8).reshape(len(a), a.dtype.itemsize).T.tobytes()]
-    return b"".join(out)
+        out += [struct.pack(HEAD, a.dtype.str[1:].encode(), steps, first if steps else 0, len(a)), a.view(np.uint8).reshape(len(a), a.dtype.itemsize).T.tobytes()]
+    whole = b"".join(out)
+    return struct.pack("<Q", len(whole)) + pa.compress(whole, "zstd", asbytes=True)
 
 
-def unpack(body: bytes) -> list[np.ndarray]:
+def unpack(body: pa.Buffer) -> list[np.ndarray]:
+    body = pa.decompress(body[8:], struct.unpack_from("<Q", body)[0], "zstd")
     out, at = [], 0
     while at < len(body):
-        kind, n = struct.unpack_from("<4sI", body, at)
+        kind, steps, first, n = struct.unpack_from(HEAD, body, at)
         dtype = np.dtype(kind.rstrip(b"\0").decode())
-        planes = np.frombuffer(body, np.uint8, n * dtype.itemsize, at + 8).reshape(dtype.itemsize, n)
-        out.append(np.ascontiguousarray(planes.T).reshape(-1).view(dtype))
-        at += 8 + planes.nbytes
+        planes = np.frombuffer(body, np.uint8, n * dtype.itemsize, at + struct.calcsize(HEAD)).reshape(dtype.itemsize, n)
+        a = np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
+        out.append(np.cumsum(a, dtype=np.uint64) + np.uint64(first) if steps else a)
+        at += struct.calcsize(HEAD) + planes.nbytes
     return out
 
 
@@ -84,6 +94,17 @@ def ask(block: int, parts: int, keys: np.ndarray, *values: np.ndarray) -> pa.Tab
                      "body": pa.array(bodies, pa.binary())})
 
 
+def note(block: int, *arrays: np.ndarray) -> pa.Table:
+    """A row of :data:`ASKED` that comes back to the block as it is, with the answers."""
+    return pa.table({"from_block": pa.array([block], pa.int32()), "to_part": pa.array([-1 - block], pa.int32()), "body": pa.array([pack(*arrays)], pa.binary())})
+
+
+def take_note(reply: pa.Table) -> tuple[list[np.ndarray], pa.Table]:
+    """The arrays of the block's :func:`note`, and the answers."""
+    mine = pc.less(reply["from_part"], 0)
+    return unpack(reply.filter(mine)["body"][0].as_buffer()), reply.filter(pc.invert(mine))
+
+
 def answer(asked: DataFrame, total: Callable[..., Iterable[np.ndarray]]) -> DataFrame:
     """Total each key over all blocks and send the totals back.
 
@@ -92,6 +113,8 @@ def answer(asked: DataFrame, total: Callable[..., Iterable[np.ndarray]]) -> Data
     """
 
     def one(table: pa.Table) -> pa.Table:
+        if table["to_part"][0].as_py() < 0:
+            return table.rename_columns(["to_block", "from_part", "body"])
         bodies = [unpack(b.as_buffer()) for b in table["body"]]
         keys = np.concatenate([b[0] for b in bodies])
         order = np.argsort(keys, kind="stable")

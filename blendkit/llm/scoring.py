@@ -124,6 +124,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", "learn")
     size = B.text_size(docs)
     total, distinct, factor = corpus_statistics(docs, size)
+    places = total + distinct + 1
     parts = max(1, size // BLOCK_BYTES)
     dealt = B.deal(docs, "block", size, BLOCK_BYTES)
 
@@ -131,62 +132,53 @@ def score_texts(docs: DataFrame) -> DataFrame:
         t, block = Tokens(table), table["block"][0].as_py()
         keys, _, _, pairs = t.pairs()
         n = t.word_counts()
-        words = B.ask(block, parts, t.words, n, np.where(n > 0, block, 1 << 30))
-        asked = B.ask(block, parts, keys, pairs, np.where(pairs > 0, block, 1 << 30))
+        words, asked = B.ask(block, parts, t.words, n), B.ask(block, parts, keys, pairs)
         return pa.concat_tables([words, asked.set_column(1, "to_part", pa.array(asked["to_part"].to_numpy() + parts, pa.int32()))])
 
-    def add(starts, n, block):
+    def add(starts, n):
         yield np.add.reduceat(n.astype(np.int64), starts)
-        yield np.minimum.reduceat(block, starts)  # one block speaks for each pair below
-
-    def known(reply: pa.Table):
-        part = reply["from_part"].to_numpy()
-        words, _ = B.answers_in_order(reply.filter(pa.array((part >= 0) & (part < parts))))
-        pairs, owner = B.answers_in_order(reply.filter(pa.array(part >= parts)))
-        return words.astype(np.int64), pairs.astype(np.int64), owner
 
     def contexts(table: pa.Table, reply: pa.Table) -> pa.Table:
         t, block = Tokens(table), table["block"][0].as_py()
-        (word, pair, owner), (_, first, _, _) = known(reply), t.pairs()
-        mine = np.flatnonzero((owner == block) & (pair > 0))
-        n, after, ends = pair[mine], t.context[first[mine]], t.token[first[mine]]
-        mass = np.bincount(after, np.where(n <= DISCOUNTED, factor[np.minimum(n, DISCOUNTED) - 1], 1.0) * n, len(t.words))
-        own = np.bincount(after, word[ends] + 1, len(t.words))
+        _, first, number, mine = t.pairs()
+        part = reply["from_part"].to_numpy()
+        word, pair = (B.answers_in_order(reply.filter(pa.array(rows)))[0].astype(np.int64) for rows in (part < parts, part >= parts))
+        credit = np.where(pair <= DISCOUNTED, factor[np.clip(pair, 1, DISCOUNTED) - 1], 1.0)
+        # Each block adds its share of a pair's count, so that all blocks together add each pair once.
+        ours = np.flatnonzero(mine)
+        after, ends = t.context[first[ours]], t.token[first[ours]]
+        mass = np.bincount(after, credit[ours] * mine[ours], len(t.words))
+        own = np.bincount(after, mine[ours] / pair[ours] * (word[ends] + 1), len(t.words))
         used = np.unique(t.context)
-        return B.ask(block, parts, t.words[used], mass[used].astype(np.float32), own[used].astype(np.int64))
+        asked = B.ask(block, parts, t.words[used], mass[used].astype(np.float32), own[used])
+        # What is known of each text by now waits for the weights of its contexts.
+        alone, seen = np.log10((word[t.token] + 1) / places), pair[number] > 0
+        so_far = np.where(seen, np.log10(np.maximum(credit * pair, 1e-9))[number], alone)
+        sums = (np.bincount(t.row, x, len(table)) for x in (word[t.token] > 0, alone, so_far))
+        return pa.concat_tables([asked, B.note(block, *sums, np.packbits(seen), word[used])])
 
     def sums(starts, mass, own):
         yield np.add.reduceat(mass.astype(np.float64), starts).astype(np.float32)
-        yield np.add.reduceat(own.astype(np.int64), starts)
+        yield np.add.reduceat(own, starts)
 
     def score(table: pa.Table, reply: pa.Table) -> pa.Table:
-        t = Tokens(table)
-        (word, pair, _), (_, _, number, _) = known(reply), t.pairs()
-        part = reply["from_part"].to_numpy()
-        weights = reply.filter(pa.array(part < 0))
-        mass, own = B.answers_in_order(weights.set_column(1, "from_part", pa.array(-1 - weights["from_part"].to_numpy())))
-        used, context = np.unique(t.context, return_inverse=True)
-        places = total + distinct + 1
-        follows, mass = word[used].astype(float), mass.astype(float)
+        t, (notes, reply) = Tokens(table), B.take_note(reply)
+        known, base, so_far, seen, follows = notes
+        mass, own = (x.astype(float) for x in B.answers_in_order(reply))
+        _, context = np.unique(t.context, return_inverse=True)
         # Where only trusted counts follow, one more token is assumed, so that something is left for new words.
-        whole = np.where(follows - mass > 1e-4 * follows, follows, follows + 1)
+        whole = np.where(follows - mass > 1e-4 * follows, follows, follows + 1.0)
         with np.errstate(divide="ignore", invalid="ignore"):
             back = np.where(follows > 0, (1 - mass / whole) / np.maximum(1 - own / places, 0.5 / places), 1.0)
-        alone = (word[t.token] + 1) / places
-        n = pair[number]
-        share = np.where(n <= DISCOUNTED, factor[np.clip(n, 1, DISCOUNTED) - 1], 1.0) * n / np.maximum(whole[context], 1)
-        p = np.where(n > 0, share, back[context] * alone)
+        weight = np.where(np.unpackbits(seen, count=len(context)), -np.log10(np.maximum(whole, 1))[context], np.log10(back)[context])
         rows = len(table)
         return pa.table({
-            "doc_id": table["doc_id"], "n_tokens": pa.array(t.n_tokens, pa.int64()),
-            "n_known": pa.array(np.bincount(t.row, word[t.token] > 0, rows).astype(np.int64)),
-            "train_tokens": pa.array(np.full(rows, total, np.int64)),
-            "base_score": np.bincount(t.row, np.log10(alone), rows), "score": np.bincount(t.row, np.log10(p), rows)})
+            "doc_id": table["doc_id"], "n_tokens": pa.array(t.n_tokens, pa.int64()), "n_known": pa.array(known.astype(np.int64)),
+            "train_tokens": pa.array(np.full(rows, total, np.int64)), "base_score": base, "score": so_far + np.bincount(t.row, weight, rows)})
 
     counted = B.answer(dealt.groupBy("block").applyInArrow(counts, B.ASKED), add)
     weighed = B.answer(dealt.groupBy("block").cogroup(counted.groupBy("to_block")).applyInArrow(contexts, B.ASKED), sums)
-    both = counted.unionByName(weighed.withColumn("from_part", -1 - F.col("from_part")))
-    return dealt.groupBy("block").cogroup(both.groupBy("to_block")).applyInArrow(
+    return dealt.groupBy("block").cogroup(weighed.groupBy("to_block")).applyInArrow(
         score, "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, score DOUBLE")
 
 
