@@ -28,8 +28,8 @@ from blendkit.llm.words import mix, text_slices
 from blendkit.sources.tables import read_table
 
 LONGEST = 24
-KEPT_PARTS = 150_000
-SLICE_BYTES = 1 << 19  # of text handled at once
+KEPT_PARTS = 30_000
+SLICE_BYTES = 1 << 18  # of text handled at once
 PART = re.compile(r" ?[^\x00-\x20]{1,%d}|[\x00-\x20]" % (LONGEST - 1))
 SPACE = "▁"  # how vocabularies write a space
 _STEP = np.uint64(0x9E3779B97F4A7C15)
