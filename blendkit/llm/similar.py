@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendkit.llm.graphs import components
-from blendkit.llm.words import find_words, grams, text_bytes
+from blendkit.llm.words import find_words, grams, text_bytes, text_slices
 from blendkit.sources.tables import read_table, run_dir
 
 FIRST_TILES = 6
 COMMON_SHARE = 2e-4
 BROADCAST_ROWS = 1_000_000  # of one or two integers each
 LAST_BIT = np.uint64(1 << 63)
+SLICE_BYTES = 1 << 20  # of text handled at once
+RANGES = np.arange(9, dtype=np.uint64) << np.uint64(60)  # eighths of all shingle hashes, which have 63 bits
 
 
 def shingle_sets(column, size: int) -> Iterator[np.ndarray]:
@@ -82,10 +84,12 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sets = [np.concatenate(list(shingle_sets(b["text"].slice(at, 1000), size))) for at in range(0, len(b), 1000)]
-            keys, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            many = n >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(keys[many].view(np.int64)), pa.array(n[many]), pa.array(np.full(many.sum(), len(b)))], ["key", "n", "rows"])
+            sets = [s for part in text_slices(b, SLICE_BYTES) for s in shingle_sets(part["text"], size)]
+            cuts = [np.searchsorted(s, RANGES) for s in sets]
+            for i in range(len(RANGES) - 1):  # a range of hashes at a time takes less memory
+                keys, n = np.unique(np.concatenate([*(s[c[i]:c[i + 1]] for s, c in zip(sets, cuts)), np.zeros(0, np.uint64)]), return_counts=True)
+                many = n >= 3
+                yield pa.RecordBatch.from_arrays([pa.array(keys[many].view(np.int64)), pa.array(n[many]), pa.array(np.full(many.sum(), len(b)))], ["key", "n", "rows"])
 
     rows = docs.count()
     found = docs.select("text").mapInArrow(count, "key BIGINT, n BIGINT, rows BIGINT").groupBy("key").agg(F.sum("n").alias("n"))
@@ -100,8 +104,7 @@ def shingle_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = shared.value.view(np.uint64)
         for whole in batches:
-            for at in range(0, len(whole), 1000):
-                b = whole.slice(at, 1000)
+            for b in text_slices(whole, SLICE_BYTES):
                 n, digest, tiles, maps = [], [], [], []
                 for s in shingle_sets(b["text"], size):
                     n.append(len(s))
@@ -139,8 +142,7 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                b = whole.slice(at, 500)
+            for b in text_slices(whole, SLICE_BYTES, "one"):
                 good = []
                 for x, y in zip(shingle_sets(b["one"], size), shingle_sets(b["two"], size)):
                     overlap = len(np.intersect1d(x, y, assume_unique=True))
