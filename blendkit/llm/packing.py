@@ -22,34 +22,56 @@ from tokenizers import Tokenizer
 
 from blendkit.sources.tables import read_table, run_dir
 
-SEPARATOR = "<|startoftext|>"
+SEPARATOR = "~"  # a rare word of one token
+MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 KEPT_WORDS = 600_000
 
 
 class WordTokens:
     """Token ids of texts, as little-endian 32-bit integers, with a memory of words.
 
-    For tokenizers that drop white space and never join across it, so that a text's
-    ids are those of its words in turn.
+    For tokenizers that drop white space and case, and never join across white space or
+    between a letter and a mark, so that a text's ids are those of its words in turn, and
+    a word's are those of its letters and of the marks around them.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        alone = [w for w in words if b"<|" in w or self.separator is None]
-        joined = [w for w in words if not (b"<|" in w or self.separator is None)]
+    def _tokenise(self, words: list[bytes]) -> None:
+        """Learn words by asking the tokenizer, many at a time."""
+        alone = [w for w in words if SEPARATOR.encode() in w]
+        joined = [w for w in words if SEPARATOR.encode() not in w]
         for w, ids in zip(alone, self._ids([w.decode() for w in alone])):
             self.known[w] = ids.tobytes()
         runs = [joined[i:i + 500] for i in range(0, len(joined), 500)]
-        for run, ids in zip(runs, self._ids([SEPARATOR.join(w.decode() for w in run) for run in runs])):
-            for w, own in zip(run, np.split(ids, np.flatnonzero(ids == self.separator))):
-                self.known[w] = own[own != self.separator].tobytes()
+        for run, ids in zip(runs, self._ids([f" {SEPARATOR} ".join(w.decode() for w in run) for run in runs])):
+            ends = [*(np.flatnonzero(ids == self.separator) * 4).tolist(), len(ids) * 4]
+            written, at = ids.tobytes(), 0
+            for w, end in zip(run, ends, strict=True):
+                self.known[w] = written[at:end]
+                at = end + 4
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Learn words by their parts: marks before, letters in lower case, marks after."""
+        parts = {}
+        for w in words:
+            core = w.strip(MARKS)
+            if b"<|" in w or not (core[:1].isalpha() and core[-1:].isalpha()):  # may hold a special token, or marks that belong together
+                parts[w] = (w,)
+                continue
+            at = w.index(core)
+            # Only ASCII: some capital letters with an accent have no composed form where the small ones have.
+            parts[w] = w[:at], core.lower() if core.isascii() else core, w[at + len(core):]
+        self.known[b""] = b""
+        self._tokenise(list({p for own in parts.values() for p in own} - self.known.keys()))
+        for w, own in parts.items():
+            self.known[w] = b"".join([self.known[p] for p in own])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
