@@ -7,7 +7,7 @@ one side has bound the overlap from above.  Pairs that pass are settled by inter
 the sorted sets themselves.
 
 To keep groups of thousands of near copies linear, each document is first compared with
-one other document of its first tiles.  What these links join needs no further look:
+one other document of each of its first and last tiles.  What these links join needs no further look:
 afterwards only tiles that still hold separate components are opened.
 """
 
@@ -134,6 +134,11 @@ def _light(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _labelled(table: DataFrame, joined: DataFrame) -> DataFrame:
+    """``table`` with each document's component as ``label``; its own id where it has no link."""
+    return table.join(_light(joined.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the stored ``pairs`` (a, b) whose texts' shingle sets overlap enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -173,7 +178,14 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     links = _stored(verified(pairs, docs, size, percent), f"{base}/first-links")
 
     joined = _stored(components(links), f"{base}/first-components")
-    labelled = unique.join(_light(joined.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
+    labelled = _labelled(unique, joined)
+    # Copies with edits of their own have those in their first tiles, and what they share in their last.
+    shared = labelled.select("doc_id", "label", F.explode(F.slice(F.reverse("tiles"), 1, FIRST_TILES)).alias("tile"))
+    hubs = shared.groupBy("tile").agg(F.min("doc_id").alias("b"), F.min_by("label", "doc_id").alias("other"), F.max("doc_id").alias("top")).where("b < top").drop("top")
+    pairs = _stored(shared.join(hubs, "tile").where("label <> other").select(F.col("doc_id").alias("a"), "b").distinct(), f"{base}/shared-pairs")
+    links = links.unionByName(_stored(verified(pairs, docs, size, percent), f"{base}/shared-links"))
+
+    labelled = _labelled(unique, _stored(components(links), f"{base}/shared-components"))
     members = labelled.select("doc_id", "label", "n_shingles", F.explode("tiles").alias("tile"))
     parted = members.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     still_open = _stored(parted.select("tile"), f"{base}/open-tiles")
