@@ -212,16 +212,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
-    """Tokenise and pack whole documents: the place of each piece, with a checksum of its ids."""
+    """Tokenise and pack whole documents: the ids of each piece and its place; see :func:`token_pieces` and :func:`pack_pieces`."""
     spark = docs.sparkSession
     path = run_dir(spark, "token-pieces")
     pieces = token_pieces(docs, tokenizer, capacity)
-    pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").write.parquet(path)
+    pieces.write.option("compression", "zstd").parquet(path)
     return pack_pieces(spark.read.parquet(path), capacity)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4,096 tokens."""
+    """All documents packed into sequences of 4,096 tokens: the place of each piece, with a checksum of its ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer)
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
