@@ -105,11 +105,12 @@ def take_note(reply: pa.Table) -> tuple[list[np.ndarray], pa.Table]:
     return unpack(reply.filter(mine)["body"][0].as_buffer()), reply.filter(pc.invert(mine))
 
 
-def answer(asked: DataFrame, total: Callable[..., Iterable[np.ndarray]]) -> DataFrame:
+def answer(asked: DataFrame, total: Callable[..., Iterable[np.ndarray]], sum_up: Callable[..., np.ndarray] | None = None) -> DataFrame:
     """Total each key over all blocks and send the totals back.
 
     ``total(starts, *values)`` gets the blocks' values in key order and where each key
-    starts, and returns one value per key for each answer.
+    starts, and returns one value per key for each answer.  ``sum_up(part, keys, *totals)``
+    returns an array about all keys of a part, which goes to block -1.
     """
 
     def one(table: pa.Table) -> pa.Table:
@@ -129,7 +130,12 @@ def answer(asked: DataFrame, total: Callable[..., Iterable[np.ndarray]]) -> Data
             mine = rank[at:at + len(b[0])]
             replies.append(pack(*(t[mine] for t in totals)))
             at += len(b[0])
-        return pa.table({"to_block": table["from_block"], "from_part": table["to_part"], "body": pa.array(replies, pa.binary())})
+        out = pa.table({"to_block": table["from_block"], "from_part": table["to_part"], "body": pa.array(replies, pa.binary())})
+        if sum_up:
+            part = table["to_part"][0].as_py()
+            summary = [[-1], [part], [pack(sum_up(part, ordered[starts], *totals))]]
+            out = pa.concat_tables([out, pa.table([pa.array(c, f.type) for c, f in zip(summary, out.schema)], out.schema.names)])
+        return out
 
     return asked.groupBy("to_part").applyInArrow(one, MESSAGE)
 

@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 from blendkit.llm import blocks as B
 from blendkit.llm.languages import fold
 from blendkit.llm.words import find_words, mix, text_bytes
-from blendkit.sources.tables import read_table
+from blendkit.sources.tables import read_table, run_dir
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 DISCOUNTED = 5  # higher counts are trusted as they are
 BLOCK_BYTES = 8 << 20
-SAMPLE_BYTES = 64 << 20
 
 
 class Tokens:
@@ -61,47 +60,23 @@ class Tokens:
         return keys, first, number, np.bincount(number[self.learn], minlength=len(keys))
 
 
-def corpus_statistics(docs: DataFrame, size: int) -> tuple[int, int, np.ndarray]:
+def corpus_statistics(counted: DataFrame) -> tuple[int, int, np.ndarray]:
     """Learnt tokens, distinct ones, and discount factors for counts of 1 to :data:`DISCOUNTED`.
 
-    Good-Turing discounts need how many pairs occur once, twice and so on.  Of a large
-    corpus these are counted among the pairs in a fixed share of the hash range; a pair
-    in it is counted in all documents, and the ratios are those of the whole.
+    Good-Turing discounts need how many pairs occur once, twice and so on: of all pairs,
+    as summed up in the parts of ``counted``.
     """
-    share = min(1.0, SAMPLE_BYTES / max(1, size))
-    parts = max(1, size // (4 * BLOCK_BYTES))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            words, times = [], []
-            for at in range(0, len(b), 2500):
-                t = Tokens(b.slice(at, 2500))
-                n = t.word_counts()
-                n[t.start] = 0
-                words.append(t.words[n > 0])
-                times.append(n[n > 0])
-                keys, _, _, pairs = t.pairs()
-                kept = (pairs > 0) & (keys < np.uint64(min(share * 2.0**64, 2.0**64 - 2048)))
-                # Pairs go to parts of their own, spread over the whole range again.
-                spread = (keys[kept].astype(np.float64) / share).clip(0, 2.0**64 - 2048).astype(np.uint64)
-                asked = B.ask(1, parts, spread, keys[kept], pairs[kept])
-                yield from asked.set_column(1, "to_part", pa.array(asked["to_part"].to_numpy() + parts, pa.int32())).to_batches()
-            if words:
-                keys, number = np.unique(np.concatenate(words), return_inverse=True)
-                yield from B.ask(0, parts, keys, np.bincount(number, np.concatenate(times)).astype(np.int64)).to_batches()
-
-    def total(table: pa.Table) -> pa.Table:
-        bodies = [B.unpack(b.as_buffer()) for b in table["body"]]
-        pair = table["from_block"][0].as_py() == 1
-        keys, n = (np.concatenate([b[i] for b in bodies]) for i in ((1, 2) if pair else (0, 1)))
-        _, number = np.unique(keys, return_inverse=True)
-        totals = np.bincount(number, n.astype(np.float64)).astype(np.int64)
-        ofs = np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2] if pair else np.zeros(DISCOUNTED + 1, np.int64)
-        return pa.table({"tokens": [0 if pair else int(totals.sum())], "distinct": [0 if pair else len(totals)], "ofs": [ofs.tolist()]})
-
-    found = docs.select("text", "learn").mapInArrow(count, B.ASKED).groupBy("to_part").applyInArrow(total, "tokens BIGINT, distinct BIGINT, ofs ARRAY<BIGINT>")
-    row = found.agg(F.sum("tokens"), F.sum("distinct"), *[F.sum(F.get("ofs", F.lit(i))) for i in range(DISCOUNTED + 1)]).first()
-    return row[0] or 0, row[1] or 0, discounts(np.array([x or 0 for x in row[2:]], float))
+            sums = np.sum([B.unpack(x.as_buffer())[0] for x in b["body"]], axis=0) if len(b) else np.zeros(DISCOUNTED + 3)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums.astype(np.int64))], ["at", "n"])
+
+    found = counted.where("to_block = -1").select("body").mapInArrow(read, "at BIGINT, n BIGINT").groupBy("at").agg(F.sum("n"))
+    sums = np.zeros(DISCOUNTED + 3, np.int64)
+    for at, n in found.collect():
+        sums[at] = n
+    return int(sums[0]), int(sums[1]), discounts(sums[2:].astype(float))
 
 
 def discounts(ofs: np.ndarray) -> np.ndarray:
@@ -123,8 +98,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", "learn")
     size = B.text_size(docs)
-    total, distinct, factor = corpus_statistics(docs, size)
-    places = total + distinct + 1
     parts = max(1, size // BLOCK_BYTES)
     dealt = B.deal(docs, "block", size, BLOCK_BYTES)
 
@@ -138,6 +111,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def add(starts, n):
         yield np.add.reduceat(n.astype(np.int64), starts)
 
+    def sum_up(part, keys, n):
+        if part < parts:
+            n = n[keys != START]
+            return np.array([n.sum(), (n > 0).sum(), *[0] * (DISCOUNTED + 1)], np.int64)
+        return np.array([0, 0, *np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]], np.int64)
+
+    # Stored, as the discounts are needed before the counts can be used.
+    path = run_dir(docs.sparkSession, "pair-counts")
+    B.answer(dealt.groupBy("block").applyInArrow(counts, B.ASKED), add, sum_up).write.parquet(path)
+    counted = docs.sparkSession.read.parquet(path)
+    total, distinct, factor = corpus_statistics(counted)
+    places = total + distinct + 1
+
     def contexts(table: pa.Table, reply: pa.Table) -> pa.Table:
         t, block = Tokens(table), table["block"][0].as_py()
         _, first, number, mine = t.pairs()
@@ -176,8 +162,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             "doc_id": table["doc_id"], "n_tokens": pa.array(t.n_tokens, pa.int64()), "n_known": pa.array(known.astype(np.int64)),
             "train_tokens": pa.array(np.full(rows, total, np.int64)), "base_score": base, "score": so_far + np.bincount(t.row, weight, rows)})
 
-    counted = B.answer(dealt.groupBy("block").applyInArrow(counts, B.ASKED), add)
-    weighed = B.answer(dealt.groupBy("block").cogroup(counted.groupBy("to_block")).applyInArrow(contexts, B.ASKED), sums)
+    weighed = B.answer(dealt.groupBy("block").cogroup(counted.where("to_block >= 0").groupBy("to_block")).applyInArrow(contexts, B.ASKED), sums)
     return dealt.groupBy("block").cogroup(weighed.groupBy("to_block")).applyInArrow(
         score, "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, score DOUBLE")
 

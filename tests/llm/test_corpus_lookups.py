@@ -68,7 +68,14 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in components(links).collect()} == {(i, 1) for i in range(1, 41)}
 
 
-def test_scores_are_those_of_a_normalised_backoff_model(docs, prose):
+@pytest.mark.parametrize("long_words", [0, 130])
+def test_scores_are_those_of_a_normalised_backoff_model(docs, prose, long_words):
+    """``long_words`` more texts are a word of a million letters each: the model is the same for large corpora."""
+    docs = docs.select("doc_id", "text")
+    if long_words:
+        more = docs.sparkSession.range(1000, 1000 + 3 * long_words, 3, 16)
+        docs = docs.unionByName(more.select(F.col("id").alias("doc_id"), F.repeat(F.lit("z"), 1_000_000).alias("text")))
+        prose = prose + [(i, "z") for i in range(1000, 1000 + 3 * long_words, 3)]
     learn = {i for i, _ in prose if i % 3}
     rows = {r["doc_id"]: r for r in scoring.score_texts(docs.withColumn("learn", F.col("doc_id") % 3 != 0)).collect()}
     tokens = {i: [lower(w) for w in WORD.findall(t or "")] + [None] for i, t in prose}
