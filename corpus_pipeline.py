@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blendkit.llm.blocks import spare_name
 from blendkit.llm.languages import UNKNOWN, fit_languages, identify
 from blendkit.llm.packing import pack_documents
 from blendkit.llm.passages import drop_repeats
@@ -34,9 +35,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of those that share 80% of their five-word shingles."""
-    kept = similar_groups(docs, size=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of those that share 80% of their five-word shingles: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so those without an id are judged by their
+    text, and of repeated rows one stays.  An id goes before none.  Texts without words are
+    nobody's copies.
+    """
+    row, path = spare_name(docs, "row"), run_dir(spark, "numbered")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)  # stored, so that the numbers stay
+    numbered = spark.read.parquet(path)
+    groups = similar_groups(numbered.select(F.col(row).alias("doc_id"), "text"), size=5, percent=80)
+    ids = numbered.select(F.col(row), F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", F.col(row).alias("number")).alias("rank"))
+    kept = groups.select(F.col("doc_id").alias(row), "component_id").join(ids, row).groupBy("component_id").agg(F.min("rank").alias("rank"))
+    return numbered.join(kept.select(F.col("rank.number").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
