@@ -16,11 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendkit.llm.words import find_words, grams, mix, text_bytes
-from blendkit.sources.tables import read_table
+from blendkit.llm.similar import _light, _stored
+from blendkit.llm.words import find_words, grams, mix, text_bytes, text_slices
+from blendkit.sources.tables import read_table, run_dir
 
 HASHES = 128
 SHINGLE = 5
+SLICE_BYTES = 1 << 20  # of text compared at once
+MATCHES = "doc_id BIGINT, match BIGINT, similarity DOUBLE"
 _rng = np.random.default_rng(99)
 _FACTORS = _rng.integers(0, 2**31, HASHES, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, HASHES, dtype=np.uint32)[:, None]
@@ -65,29 +68,54 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, docs.withColumn("fingerprint", F.lit("").cast("string")).schema)
 
 
+def _compared(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The stored ``pairs`` (doc_id, match) with the Jaccard similarity of their shingles, from ``threshold`` on."""
+    ids = pairs.select(F.explode(F.array("doc_id", "match")).alias("doc_id")).distinct()
+    texts = texts.join(_light(ids), "doc_id", "left_semi")
+    both = pairs.join(texts, "doc_id").join(texts.toDF("match", "other"), "match")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for b in text_slices(whole, SLICE_BYTES):
+                shared = [len(np.intersect1d(x, y, True)) / len(np.union1d(x, y)) for x, y in zip(shingle_sets(b["text"]), shingle_sets(b["other"]))]
+                yield pa.RecordBatch.from_arrays([b["doc_id"], b["match"], pa.array(shared, pa.float64())], ["doc_id", "match", "similarity"])
+
+    return both.select("doc_id", "match", "text", "other").mapInArrow(compare, MATCHES).where(F.col("similarity") >= threshold)
+
+
 def matching_documents(docs: DataFrame, threshold: float = 0.8, rows: int = 5) -> DataFrame:
-    """Near copies: doc_id, match (the first document of a band that both are in) and their Jaccard similarity.
+    """Near copies of earlier documents: doc_id, match (the smallest doc_id that it nearly copies) and their Jaccard similarity.
+
+    Candidates are all documents with a smaller doc_id that agree in a band of ``rows``
+    signature bytes; those whose shingles are similar from ``threshold`` on match.  A
+    document without an earlier near copy has no row.  Texts without words match nothing.
 
-    Documents that agree in a band of ``rows`` signature bytes are compared with the one of
-    smallest doc_id in that band, on their shingles, and kept from ``threshold`` on.  A band
-    with many documents gives one pair for each, so groups of copies stay linear.  Texts
-    without words match nothing.
+    Each document is first compared with the first one of each band, then those without
+    a match with the first of these.  That settles most of a large group of copies; after
+    it, only candidates that would be a smaller match are left to compare.
     """
-    marked = fingerprint(docs.select("doc_id", "text").where(r"text rlike '[^\\x20\\x09-\\x0D]'"))
+    spark, base = docs.sparkSession, run_dir(docs.sparkSession, "matches")
+
+    texts = docs.select("doc_id", "text").where(r"doc_id is not null and text rlike '[^\\x20\\x09-\\x0D]'")
     width = 2 * rows
     bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // rows - 1)), lambda i: F.xxhash64(i, F.substring(F.col("fingerprint"), i * width + 1, F.lit(width))))
-    members = marked.select("doc_id", F.explode(bands).alias("band"))
-    firsts = members.groupBy("band").agg(F.min("doc_id").alias("match"))
-    pairs = members.join(firsts, "band").where("doc_id <> match").select("doc_id", "match").distinct()
-    texts = docs.select("doc_id", "text")
-    both = pairs.join(texts, "doc_id").join(texts.toDF("match", "other"), "match")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            shared = [len(np.intersect1d(x, y, True)) / len(np.union1d(x, y)) for x, y in zip(shingle_sets(b["text"]), shingle_sets(b["other"]))]
-            yield pa.RecordBatch.from_arrays([b["doc_id"], b["match"], pa.array(shared, pa.float64())], ["doc_id", "match", "similarity"])
-
-    return both.select("doc_id", "match", "text", "other").mapInArrow(compare, "doc_id BIGINT, match BIGINT, similarity DOUBLE").where(F.col("similarity") >= threshold)
+    members = _stored(fingerprint(texts).select("doc_id", bands.alias("bands")), f"{base}/bands").select("doc_id", F.explode("bands").alias("band"))
+    several = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("band")
+    members = _stored(members.join(_light(_stored(several, f"{base}/shared-bands")), "band"), f"{base}/members")
+
+    seen = links = spark.createDataFrame([], MATCHES)
+    for step in ("first", "next"):
+        unmatched = members.join(links.select("doc_id").distinct(), "doc_id", "left_anti")
+        firsts = unmatched.groupBy("band").agg(F.min("doc_id").alias("match"))
+        pairs = _stored(unmatched.join(firsts, "band").where("match < doc_id").select("doc_id", "match").distinct().join(seen, ["doc_id", "match"], "left_anti"), f"{base}/{step}-pairs")
+        links = links.unionByName(_stored(_compared(pairs, texts, threshold), f"{base}/{step}-links"))
+        seen = seen.select("doc_id", "match").unionByName(pairs)
+    best = links.groupBy("doc_id").agg(F.min("match").alias("best"))
+    later = members.join(best, "doc_id", "left").select("band", "doc_id", F.coalesce("best", "doc_id").alias("best"))
+    rest = later.join(members.toDF("band", "match"), "band").where("match < best").select("doc_id", "match").distinct()
+    rest = _stored(rest.join(seen, ["doc_id", "match"], "left_anti"), f"{base}/other-pairs")
+    links = links.unionByName(_compared(rest, texts, threshold))
+    return _stored(links.groupBy("doc_id").agg(F.min(F.struct("match", "similarity")).alias("m")).select("doc_id", "m.match", "m.similarity"), f"{base}/matches")
 
 
 def with_next(docs: DataFrame, ranges: int, run, schema: str) -> DataFrame:
@@ -139,5 +167,6 @@ def edited_fingerprints(docs: DataFrame, ranges: int) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of an edited version of each."""
-    return edited_fingerprints(read_table(spark, sf_dir, "documents"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Fingerprints of all documents and of an edited version of each, and the first document that each nearly copies."""
+    docs = read_table(spark, sf_dir, "documents")
+    return edited_fingerprints(docs, int(spark.conf.get("spark.sql.shuffle.partitions"))).join(_light(matching_documents(docs)), "doc_id", "left")
