@@ -1,8 +1,9 @@
 """Sampled subword segmentation, and decoding without loss.
 
-A text is cut before each space and around control characters, and after 24 characters
-where no space comes.  Each part has a lattice of the vocabulary's pieces.  Going forward,
-every position gets the summed probability of all ways to reach it; going back from the
+A text is cut only where no piece can cross: before the spaces that follow another
+character, and around control characters but the carriage return.  Each part has a lattice of the vocabulary's
+pieces.  Going forward, every position gets the summed probability of all ways to reach it,
+as a logarithm, so that parts may be of any length; going back from the
 end, a piece is drawn among those that end there, in proportion to their share.  New
 parts of a batch are filtered together with NumPy and kept for the next; all are drawn together.  The draws are hashes of the row's
 key, the part's number and a seed, so a row is cut alike on every run and machine.
@@ -29,8 +30,9 @@ from blendkit.sources.tables import read_table
 
 LONGEST = 24
 KEPT_PARTS = 30_000
+KEPT_ARCS = 2_000_000
 SLICE_BYTES = 1 << 18  # of text handled at once
-PART = re.compile(r" ?[^\x00-\x20]{1,%d}|[\x00-\x20]" % (LONGEST - 1))
+PART = re.compile(r" *[^\x00-\x0C\x0E-\x20]+| +|[\x00-\x0C\x0E-\x1F]")  # pieces may join a carriage return to what is before it
 SPACE = "▁"  # how vocabularies write a space
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -103,7 +105,7 @@ def _arcs(vocabulary: PieceVocabulary, parts: list[str]):
 
 
 class Lattices:
-    """Lattices of the parts met so far, ready for drawing; at :data:`KEPT_PARTS` all are forgotten.
+    """Lattices of the parts met so far, ready for drawing; at :data:`KEPT_PARTS` or :data:`KEPT_ARCS` all are forgotten.
 
     Shares are whole numbers of 2**-32, computed for each part alone, so a part is cut alike
     whatever else is in memory.
@@ -120,7 +122,7 @@ class Lattices:
 
     def find(self, split: list[list[str]]) -> np.ndarray:
         """Numbers of all parts, in order; new ones get a lattice."""
-        if len(self.number) > KEPT_PARTS:
+        if len(self.number) > KEPT_PARTS or len(self.start) > KEPT_ARCS:
             self.clear()
         number, known = self.number, len(self.number)
         which = np.array([number.setdefault(p, len(number)) for parts in split for p in parts], np.int32)
@@ -133,15 +135,18 @@ class Lattices:
         positions = int(first[-1] + size[-1]) + 1
         order = np.argsort(end * (LONGEST + 1) + LONGEST - (end - start), kind="stable")
         start, end, piece, p = start[order], end[order], piece[order], p[order]
-        reach = np.zeros(positions)
-        reach[first] = 1
+        reach, p = np.zeros(positions), np.log(p)
         depth = end - np.repeat(first, size + 1)[end]
-        by_depth = np.argsort(depth.astype(np.uint8), kind="stable")
+        by_depth = np.argsort(depth.astype(np.min_scalar_type(int(depth.max()))), kind="stable")
         cuts = np.searchsorted(depth[by_depth], np.arange(1, depth.max() + 2))
         for a, b in zip(cuts[:-1], cuts[1:]):
-            now = by_depth[a:b]
-            np.add.at(reach, end[now], reach[start[now]] * p[now])
-        total = reach[start] * p / reach[end]
+            now = by_depth[a:b]  # in order of their ends
+            ways, ends = reach[start[now]] + p[now], end[now]
+            opens = np.flatnonzero(np.concatenate([[True], ends[1:] != ends[:-1]]))
+            most = np.maximum.reduceat(ways, opens)
+            share = np.exp(ways - np.repeat(most, np.diff(np.append(opens, len(ends)))))
+            reach[ends[opens]] = most + np.log(np.add.reduceat(share, opens))
+        total = np.exp(reach[start] + p - reach[end])
         opens = np.flatnonzero(np.concatenate([[True], end[1:] != end[:-1]]))
         arcs = np.diff(np.append(opens, len(end)))
         for i in range(1, int(arcs.max())):
