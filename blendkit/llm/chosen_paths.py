@@ -8,14 +8,15 @@ sets of shingles, as one product of matrices.  Several independent trees make a
 unlikely: two documents just similar enough part at the roots of all trees with a
 probability of 0.15 to the power of :data:`TREES`.
 
-Large nodes are groups with much in common.  Before they branch, their members are dealt
-into blocks that are compared together with one document of the node.  This joins dense groups
-of any size in linear time, and a node that holds a single group is done.
+Large nodes are groups with much in common.  At the roots, their members are dealt into
+blocks that are compared together with one document of the node, differently in each tree.  This
+joins dense groups of any size in linear time, and a node that holds a single group is done.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -89,21 +90,42 @@ def joined_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
 
 
 def compared(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that join what is similar within each of the ``groups`` (node, doc_id)."""
+    """Links (a, b) that join what is similar within each of the stored ``groups`` (node, doc_id)."""
 
     def compare(group: pa.Table) -> pa.Table:
         a, b = joined_within(group["doc_id"].to_numpy(), list(shingle_sets(group["text"], size)), percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return groups.join(docs.select("doc_id", "text"), "doc_id").groupBy("node").applyInArrow(compare, "a BIGINT, b BIGINT")
+    texts = docs.select("doc_id", "text").join(_light(groups.select("doc_id").distinct()), "doc_id", "left_semi")
+    return groups.join(texts, "doc_id").groupBy("node").applyInArrow(compare, "a BIGINT, b BIGINT")
 
 
-def branches(members: DataFrame, percent: int) -> DataFrame:
+def branches(members: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     """Members of the next nodes: each node picks one token, and so often a second one that similar documents keep meeting."""
     draw = lambda salt, n: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(n)).cast("int")
     second = F.when(draw(2, percent) < 100 - percent, draw(3, TOKENS))
     picked = F.explode(F.array_distinct(F.array_compact(F.array(draw(1, TOKENS), second))))
-    return members.withColumn("at", picked).withColumn("node", F.xxhash64("node", "at", F.get("tokens", F.col("at")))).drop("at")
+    child = F.xxhash64("node", "at", F.get("tokens", F.col("at"))).alias("node")
+    return members.withColumn("at", picked).join(heads, "doc_id").select("doc_id", "n_shingles", child)
+
+
+def open_members(members: DataFrame, groups: DataFrame, path: str) -> DataFrame:
+    """Those ``members`` whose node has documents of several ``groups``; ``parts`` is 0 in small nodes, else the blocks to deal the node into."""
+    named = members.join(groups, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    nodes = named.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("doc_id").alias("first"),
+                                      F.min("label").alias("low"), F.max("label").alias("high"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("same"))
+    small = (F.col("n") == 2) | (F.col("n") <= SMALL_NODE) & (F.col("shingles") <= NODE_SHINGLES)
+    parts = F.ceil(F.greatest(F.col("n") / (SMALL_NODE // 2), F.col("shingles") / NODE_SHINGLES)).cast("int")
+    # Of small nodes with the same members, one is looked at.
+    alike = F.when(small, F.lit(0)).otherwise(F.col("node"))
+    chosen = nodes.where("low < high").withColumn("parts", F.when(small, 0).otherwise(parts)).groupBy("n", "same", "parts", alike).agg(
+        F.min("node").alias("node"), F.min("first").alias("first"))
+    chosen = _stored(chosen.select("node", "first", "parts"), f"{path}-nodes")
+    return _stored(members.select("doc_id", "node").join(_light(chosen), "node"), f"{path}-members")
+
+
+def _small(inside: DataFrame) -> DataFrame:
+    return inside.where("parts = 0").select("node", "doc_id")
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -144,29 +166,26 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     table = _stored(tokens_of(docs, size), f"{base}/tokens")
     heads = _stored(table.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("n_shingles", "doc_id").alias("n_shingles"), F.min_by("tokens", "doc_id").alias("tokens")), f"{base}/heads")
-    links, groups = None, spark.createDataFrame([], "doc_id BIGINT, label BIGINT")
+    groups, links, large = spark.createDataFrame([], "doc_id BIGINT, label BIGINT"), [], []
+
+    def join_up(found: DataFrame, name: str) -> DataFrame:
+        links.append(_stored(compared(_stored(found, f"{base}/{name}-compared"), docs, size, percent), f"{base}/{name}-links"))
+        return _light(_stored(components(reduce(DataFrame.unionByName, links)).toDF("doc_id", "label"), f"{base}/{name}-groups"))
+
     for trees in (range(FIRST_TREES), range(FIRST_TREES, TREES)):
         roots = F.explode(F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(t))) for t in trees]))
-        members = heads.select("doc_id", "n_shingles", "tokens", roots.alias("node"))
-        for level in range(LAST_LEVEL + 1):
-            path = f"{base}/{trees.start}-{level}"
-            named = members.join(groups, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-            nodes = named.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("doc_id").alias("first"),
-                                              F.min("label").alias("low"), F.max("label").alias("high"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("same"))
-            parts = F.ceil(F.greatest(F.col("n") / (SMALL_NODE // 2), F.col("shingles") / NODE_SHINGLES)).cast("int")
-            small = (F.col("n") == 2) | (F.col("n") <= SMALL_NODE) & (F.col("shingles") <= NODE_SHINGLES)
-            # Nodes with the same members are looked at once.
-            open_nodes = _stored(nodes.where("low < high").groupBy("n", "same").agg(F.min_by(F.struct("node", "first", "shingles"), "node").alias("s"))
-                                 .select("n", "s.*").select("node", "first", F.when(small, 0).otherwise(parts).alias("parts")), f"{path}-nodes")
-            inside = _stored(members.join(_light(open_nodes), "node"), f"{path}-members")
-            large = inside.where("parts > 0")
-            rest = _blocks(large) if level < LAST_LEVEL else _pairs_of_blocks(large)
-            found = _stored(compared(inside.where("parts = 0").select("node", "doc_id").unionByName(rest), docs.where("doc_id is not null"), size, percent), f"{path}-links")
-            links = links.unionByName(found) if links else found
-            groups = _light(_stored(components(links).toDF("doc_id", "label"), f"{path}-groups"))
-            if not open_nodes.where("parts > 0").take(1):
-                break
-            members = branches(large.drop("first", "parts"), percent)
+        inside = open_members(heads.select("doc_id", "n_shingles", roots.alias("node")), groups, f"{base}/trees-{trees.start}")
+        large.append(inside.where("parts > 0"))
+        groups = join_up(_small(inside).unionByName(_blocks(large[-1])), f"trees-{trees.start}")
+    members, found = reduce(DataFrame.unionByName, large), []
+    for level in range(1, LAST_LEVEL + 1):
+        if not members.take(1):
+            break
+        inside = open_members(branches(members.select("doc_id", "node"), heads, percent), groups, f"{base}/level-{level}")
+        members = inside.where("parts > 0")
+        found += [_small(inside)] + ([_pairs_of_blocks(members)] if level == LAST_LEVEL else [])
+    if found:
+        groups = join_up(reduce(DataFrame.unionByName, found), "paths")
     named = heads.select("digest", "doc_id").join(groups, "doc_id", "left").select("digest", F.coalesce("label", "doc_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return table.join(named, "digest", "left").select(
