@@ -49,19 +49,29 @@ def _keys(df: DataFrame, key: str, seed: int, salt: str) -> tuple[DataFrame, Dat
     return keys, hashes, keys.count()
 
 
-def holdout_flags(df: DataFrame, key: str, share: float = 0.15, seed: int = 42, few_keys: int = FEW_KEYS) -> DataFrame:
-    """``(key, is_holdout)`` per distinct key; exactly ``ceil(share * d)`` keys held out."""
-    keys, hashes, d = _keys(df, key, seed, "holdout")
+def holdout_column(df: DataFrame, key: str, share: float = 0.15, seed: int = 42, few_keys: int = FEW_KEYS) -> Column:
+    """Whether a row of ``df`` is held out, as an expression over its key."""
+    _, hashes, d = _keys(df, key, seed, "holdout")
     cut = hash_cut(hashes, math.ceil(share * d - 1e-9), few_keys)
-    return keys.select(key, (key_hash(F.col(key), seed, "holdout") < F.lit(min(cut, 2**63 - 1))).alias("is_holdout"))
+    return key_hash(F.col(key), seed, "holdout") < F.lit(min(cut, 2**63 - 1))
 
 
-def fold_assignment(df: DataFrame, key: str, folds: int = 5, seed: int = 42, few_keys: int = FEW_KEYS) -> DataFrame:
-    """``(key, fold)`` per distinct key; fold sizes in keys differ by at most one."""
+def fold_column(df: DataFrame, key: str, folds: int = 5, seed: int = 42, few_keys: int = FEW_KEYS) -> Column:
+    """The fold of a row of ``df``, as an expression over its key."""
     salt = f"kfold{folds}"
-    keys, hashes, d = _keys(df, key, seed, salt)
+    _, hashes, d = _keys(df, key, seed, salt)
     fold = F.lit(0)
     for i in range(1, folds):
         cut = hash_cut(hashes, d * i // folds, few_keys)
         fold = fold + (key_hash(F.col(key), seed, salt) >= F.lit(min(cut, 2**63 - 1))).cast("int")
-    return keys.select(key, fold.alias("fold"))
+    return fold
+
+
+def holdout_flags(df: DataFrame, key: str, share: float = 0.15, seed: int = 42, few_keys: int = FEW_KEYS) -> DataFrame:
+    """``(key, is_holdout)`` per distinct key; exactly ``ceil(share * d)`` keys held out."""
+    return df.select(key).distinct().select(key, holdout_column(df, key, share, seed, few_keys).alias("is_holdout"))
+
+
+def fold_assignment(df: DataFrame, key: str, folds: int = 5, seed: int = 42, few_keys: int = FEW_KEYS) -> DataFrame:
+    """``(key, fold)`` per distinct key; fold sizes in keys differ by at most one."""
+    return df.select(key).distinct().select(key, fold_column(df, key, folds, seed, few_keys).alias("fold"))

@@ -37,7 +37,7 @@ from blendkit.operators.stacking import (
 )
 from blendkit.schema import DEFAULT as S
 from blendkit.sources.store import exists, fingerprint, read_json, write_json
-from blendkit.sources.tables import BLEND_TEST, BLEND_TRAIN, read_table, run_dir, shared_dir, table_path
+from blendkit.sources.tables import BLEND_TEST, BLEND_TRAIN, published_dir, read_table, run_dir, shared_dir, table_path
 
 QUERY_CONFIG = FULL_CONFIG
 STORE_FORMAT = "blend-model-1"
@@ -245,11 +245,6 @@ def write_predictions(pred: DataFrame, out: str) -> DataFrame:
     return stored
 
 
-def published_dir(spark: SparkSession, sf_dir: str, name: str) -> str:
-    """Where the jobs over one table folder keep what they publish; each run replaces it."""
-    return f"{shared_dir(spark)}/blendkit/published/{hashlib.sha1(sf_dir.rstrip('/').encode()).hexdigest()[:16]}/{name}"
-
-
 def publish(spark: SparkSession, sf_dir: str, config: StackConfig = QUERY_CONFIG, tuned: bool = False) -> DataFrame:
     out = published_dir(spark, sf_dir, "tuned" if tuned else "plain")
     oof85, val85 = validation_run(spark, sf_dir, config, tuned)

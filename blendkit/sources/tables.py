@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -45,6 +46,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/blendkit/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def published_dir(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the jobs over one table folder keep what they publish under ``name``, at every run."""
+    return f"{shared_dir(spark)}/blendkit/published/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.setCheckpointDir`` at the shared folder if it is unset."""
     if not spark.sparkContext.getCheckpointDir():
