@@ -88,7 +88,8 @@ class Predictor:
         """
         width = self.limits[1] - self.limits[0]
         varies = width > 0
-        candidates = shares(recipes(step))
+        tried = recipes(step)
+        candidates = shares(tried)
 
         def distance(predicted: np.ndarray) -> np.ndarray:
             return (np.abs(predicted - wanted)[..., varies] / width[varies]).mean(axis=-1)
@@ -102,7 +103,7 @@ class Predictor:
                 own, properties = filled_inputs(b, self.medians)
                 best = np.array([np.argmin(distance(rough(p))) for p in properties], np.int64)
                 found = self.values(candidates[best], properties)
-                columns = [*candidates[best].T, *found.T, distance(found), distance(self.values(own, properties))]
+                columns = [*tried[best].T, *found.T, distance(found), distance(self.values(own, properties))]
                 yield pa.RecordBatch.from_arrays([b[S.key]] + [pa.array(c) for c in columns], names)
 
         names = [S.key, *S.fraction_cols, *S.target_cols, "distance", "current_distance"]

@@ -24,6 +24,7 @@ FOLDS = 5
 SEARCH_FOLDS = 3
 PENALTIES = [10 ** (-3 + 0.25 * k) for k in range(20)]
 SUSPECT_SCORE = 20.0
+LINEAR_MODEL = "linear-model"
 
 
 def _train(spark, sf_dir):
@@ -71,7 +72,7 @@ def fit_errors(design: Design, fit: LinearFit, limits: np.ndarray | None = None)
 
 def linear_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate the linear models, refit them on all training rows, save them and score the scoring blends."""
-    train, models = _train(spark, sf_dir), published_dir(spark, sf_dir, "linear-model")
+    train, models = _train(spark, sf_dir), published_dir(spark, sf_dir, LINEAR_MODEL)
     errors = validation_errors(spark, train)
     version = Predictor.train(train, run_dir(spark, "linear-train")).save(spark, models)
     return score_published(spark, sf_dir, version, {"validation_mape": errors})
@@ -79,7 +80,7 @@ def linear_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_published(spark: SparkSession, sf_dir: str, version: int | None = None, facts: dict | None = None) -> DataFrame:
     """Score the scoring blends with a published model, by default the latest, and publish the predictions."""
-    models = published_dir(spark, sf_dir, "linear-model")
+    models = published_dir(spark, sf_dir, LINEAR_MODEL)
     version = version or latest_version(spark, models)
     predictions = Predictor.load(spark, models, version).predict(read_table(spark, sf_dir, BLEND_TEST), S.key)
     return publish_predictions(spark, published_dir(spark, sf_dir, "linear-predictions"), predictions, {"model": version, **(facts or {})})
@@ -87,7 +88,7 @@ def score_published(spark: SparkSession, sf_dir: str, version: int | None = None
 
 def published_predictor(spark: SparkSession, sf_dir: str) -> Predictor:
     """The latest published model; the first call over a folder trains and publishes it."""
-    models = published_dir(spark, sf_dir, "linear-model")
+    models = published_dir(spark, sf_dir, LINEAR_MODEL)
     if latest_version(spark, models) is None:
         Predictor.train(_train(spark, sf_dir), run_dir(spark, "linear-train")).save(spark, models)
     return Predictor.load(spark, models)

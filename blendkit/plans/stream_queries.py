@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blendkit.sources.tables import BLEND_CSV_LINES, BLEND_TRAIN, run_dir, table_path
+from blendkit.plans.linear_queries import LINEAR_MODEL, published_predictor
+from blendkit.sources.tables import BLEND_CSV_LINES, BLEND_TRAIN, published_dir, run_dir, table_path
 from blendkit.streaming import jobs
 
 
@@ -31,3 +32,11 @@ def stream_ingest_train_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     d = run_dir(spark, "stream-ingest")
     jobs.ingest_train_stream(spark, table_path(sf_dir, BLEND_CSV_LINES), f"{d}/out", f"{d}/checkpoint")
     return jobs.read_ingested(spark, f"{d}/out")
+
+
+def stream_score_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predictions for the scoring CSV files, made as they arrive with the published linear model."""
+    published_predictor(spark, sf_dir)
+    d = run_dir(spark, "stream-score-csv")
+    jobs.score_csv_stream(spark, published_dir(spark, sf_dir, LINEAR_MODEL), table_path(sf_dir, BLEND_CSV_LINES), f"{d}/out", f"{d}/checkpoint")
+    return jobs.read_scored(spark, f"{d}/out")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendkit.schema import DEFAULT, BlendSchema
@@ -33,8 +33,38 @@ INTEGER = r"^[+-]?[0-9]+$"
 
 @dataclass
 class ParsedLines:
-    good: DataFrame        # file, line_no, ID, then the value columns (DOUBLE)
-    quarantine: DataFrame  # file, line_no, line, reason
+    """Lines with the values of good ones and the reason why others are bad.
+
+    Both tables come from ``lines``, so store it with :meth:`write` before using both:
+    otherwise each parses the text again.
+    """
+
+    lines: DataFrame       # file, line_no, line, reason, key, then the value columns
+    key: str
+    value_cols: list[str]
+
+    @property
+    def good(self) -> DataFrame:
+        """file, line_no, key, then the value columns (DOUBLE)."""
+        return self.lines.filter(F.col("reason").isNull()).select("file", "line_no", self.key, *self.value_cols)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """file, line_no, line, reason."""
+        return self.lines.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+
+    def write(self, path: str) -> "ParsedLines":
+        """Store typed and bad lines in two folders under ``path``, in one pass over the text."""
+        kind = F.when(F.col("reason").isNull(), "typed").otherwise("quarantine")
+        self.lines.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(path)
+        return read_parsed(self.lines.sparkSession, path, self.value_cols, self.key)
+
+
+def read_parsed(spark: SparkSession, path: str, value_cols: list[str], key: str = DEFAULT.key) -> ParsedLines:
+    """What :meth:`ParsedLines.write` stored under ``path`` or its sub-folders."""
+    schema = f"file STRING, line_no BIGINT, line STRING, reason STRING, `{key}` BIGINT, " + ", ".join(f"`{c}` DOUBLE" for c in value_cols) + ", kind STRING"
+    stored = spark.read.schema(schema).parquet(path)
+    return ParsedLines(stored, key, value_cols)
 
 
 def _number(c: Column) -> Column:
@@ -67,10 +97,8 @@ def parse_lines(lines: DataFrame, value_cols: list[str], required_nonnull: list[
               .when(~F.get("_own", F.lit(0)).rlike(INTEGER) | F.get("_own", F.lit(0)).try_cast("bigint").isNull(), "missing_id")
               .when(F.exists(needed, lambda i: F.get("_own", i).isin(*MISSING_TOKENS)), "missing_label"))
     body = body.withColumn("reason", reason)
-    quarantine = body.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    good = body.filter(F.col("reason").isNull()).select(
-        "file", "line_no", F.get("_own", F.lit(0)).try_cast("bigint").alias(key), F.transform("_own", _number).alias("_numbers"))
-    return ParsedLines(good.select("file", "line_no", key, *[F.get("_numbers", F.lit(i)).alias(c) for i, c in enumerate(value_cols, 1)]), quarantine)
+    body = body.select("file", "line_no", "line", "reason", F.get("_own", F.lit(0)).try_cast("bigint").alias(key), F.transform("_own", _number).alias("_numbers"))
+    return ParsedLines(body.select("file", "line_no", "line", "reason", key, *[F.get("_numbers", F.lit(i)).alias(c) for i, c in enumerate(value_cols, 1)]), key, value_cols)
 
 
 def _cell_ok(c: Column) -> Column:

@@ -10,13 +10,17 @@ and stops; the same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendkit.functions import blend as B
+from blendkit.operators.predictor import Predictor
 from blendkit.operators.profile import _missing_expr
 from blendkit.schema import DEFAULT as S
-from blendkit.sources.csv_lines import long_values, parse_train_lines
+from blendkit.sources.csv_lines import long_values, parse_test_lines, parse_train_lines, read_parsed
+from blendkit.sources.store import latest_version, publish_version, read_version
 
 
 def _run(query, timeout_s: float | None = None) -> None:
@@ -60,27 +64,51 @@ def ingest_train_stream(spark: SparkSession, source: str, out: str, checkpoint:
     stream = _source(spark, source, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_train_lines(batch)
-        parsed.good.write.mode("overwrite").parquet(f"{out}/typed/batch={batch_id}")
-        parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        parse_train_lines(batch).write(f"{out}/batch={batch_id}")
 
     _drive(stream.writeStream.foreachBatch(handle), checkpoint, stop_after_batches)
 
 
 def _drive(writer, checkpoint: str, stop_after_batches: int | None, mode: str | None = None) -> None:
+    """Run until all that has arrived is processed, or stop in the middle after some batches."""
     writer = writer.option("checkpointLocation", checkpoint)
     if mode:
         writer = writer.outputMode(mode)
     if stop_after_batches is None:
         _run(writer.trigger(availableNow=True).start())
         return
-    for _ in range(stop_after_batches):
-        _run(writer.trigger(once=True).start())
+    query = writer.start()
+    while query.isActive and len(query.recentProgress) < stop_after_batches:
+        time.sleep(0.02)
+    query.stop()
+    if query.exception():
+        raise query.exception()
+
+
+def score_csv_stream(spark: SparkSession, models: str, source: str, out: str, checkpoint: str,
+                     max_files: int | None = None, stop_after_batches: int | None = None) -> None:
+    """Predict the blends of arriving scoring files with the model published under ``models``.
+
+    Lines are judged as by the batch ingest.  A batch notes the model version before it
+    writes anything, and a replay of the batch uses the version noted, so a model published in
+    between changes later batches only.
+    """
+    stream = _source(spark, source, max_files)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        noted = f"{out}/versions/{batch_id}"
+        if latest_version(spark, noted) is None:
+            publish_version(spark, noted, latest_version(spark, models))
+        model = Predictor.load(spark, models, read_version(spark, noted, 1))
+        parsed = parse_test_lines(batch).write(f"{out}/lines/batch={batch_id}")
+        model.predict(parsed.good, "file", "line_no", S.key).write.mode("overwrite").parquet(f"{out}/predictions/batch={batch_id}")
+
+    _drive(stream.writeStream.foreachBatch(handle), checkpoint, stop_after_batches)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    typed = spark.read.parquet(f"{out}/typed").drop("batch")
-    return long_values(typed, S.input_cols + S.target_cols)
+    columns = S.input_cols + S.target_cols
+    return long_values(read_parsed(spark, out, columns).good, columns)
 
 
 def missing_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

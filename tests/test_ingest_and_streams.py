@@ -4,6 +4,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from blendkit.plans import ingest_queries as I
 from blendkit.plans import profile_queries as P
@@ -71,30 +72,34 @@ def _stage(spark, src, dest, parts):
 
 
 def test_stream_audits_survive_restarts(spark, odd_dir, scratch):
-    src = _stage(spark, os.path.join(odd_dir, "blend_train.parquet"), f"{scratch}/landing", 4)
+    src = _stage(spark, os.path.join(odd_dir, "blend_train.parquet"), f"{scratch}/landing", 12)
     out, ck = f"{scratch}/missing", f"{scratch}/ck-missing"
-    jobs.missing_counts_stream(spark, src, out, ck, max_files=1, stop_after_batches=2)
+    jobs.missing_counts_stream(spark, src, out, ck, max_files=1, stop_after_batches=1)
+    want = to_pandas(P.missing_counts(spark, odd_dir))
+    assert 0 < to_pandas(jobs.read_missing_counts(spark, out)).missing.sum() < want.missing.sum()
     jobs.missing_counts_stream(spark, src, out, ck, max_files=1)
     got = to_pandas(jobs.read_missing_counts(spark, out))
-    want = to_pandas(P.missing_counts(spark, odd_dir))
     assert_frames_close(got, want, ["column"])
     out2, ck2 = f"{scratch}/fs", f"{scratch}/ck-fs"
-    jobs.fraction_sum_stream(spark, src, out2, ck2, max_files=1, stop_after_batches=3)
+    jobs.fraction_sum_stream(spark, src, out2, ck2, max_files=1, stop_after_batches=1)
+    assert 0 < jobs.read_fraction_sum(spark, out2).first()["rows"] < spark.read.parquet(src).count()
     jobs.fraction_sum_stream(spark, src, out2, ck2, max_files=2)
     assert_frames_close(to_pandas(jobs.read_fraction_sum(spark, out2)), to_pandas(P.fraction_sum_audit(spark, odd_dir)))
 
 
 def test_stream_ingest_survives_restarts(spark, odd_dir, scratch):
     lines = spark.read.parquet(os.path.join(odd_dir, "blend_csv_lines.parquet"))
-    files = [r.file for r in lines.select("file").distinct().collect()]
-    for i, f in enumerate(sorted(files)):
-        lines.filter(lines.file == f).write.mode("overwrite").parquet(f"{scratch}/landing/part={i}")
+    for i in range(6):
+        lines.withColumn("file", F.concat("file", F.lit(f"-{i}"))).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
     src = f"{scratch}/landing"
     out, ck = f"{scratch}/ingest", f"{scratch}/ck-ingest"
     jobs.ingest_train_stream(spark, src, out, ck, max_files=1, stop_after_batches=1)
+    want = to_pandas(I.ingest_train_csv(spark, odd_dir))
+    before = jobs.read_ingested(spark, out).count()
     jobs.ingest_train_stream(spark, src, out, ck, max_files=1)
     got = to_pandas(jobs.read_ingested(spark, out))
-    want = to_pandas(I.ingest_train_csv(spark, odd_dir))
+    assert before < len(got)
+    want = pd.concat([want.assign(file=want.file + f"-{i}") for i in range(6)])
     assert_frames_close(got, want, ["file", "line_no", "column"])
 
 
