@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendkit.llm.graphs import components
-from blendkit.llm.similar import shingle_sets
+from blendkit.llm.overlaps import compared, light, shingle_sets, stored
 from blendkit.llm.words import mix, text_slices
 from blendkit.sources.tables import read_table, run_dir
 
@@ -35,8 +35,6 @@ SMALL_NODE = 512  # documents
 NODE_SHINGLES = 2_000_000
 LAST_LEVEL = 16
 SLICE_BYTES = 1 << 20
-COLUMNS = 8192  # of a matrix at once
-BROADCAST_ROWS = 1_000_000  # of a few integers each
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -63,43 +61,6 @@ def tokens_of(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id BIGINT, n_shingles BIGINT, digest BINARY, tokens ARRAY<INT>")
 
 
-def joined_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compare all sets with each other; for each id that has links, the smallest id they lead to."""
-    n = np.array([len(s) for s in sets], np.float64)
-    keys, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    column = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[place]  # only what two sets share matters
-    row = np.repeat(np.arange(len(sets)), n.astype(np.int64))
-    row, column = row[column >= 0], column[column >= 0]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    overlap = np.zeros((len(sets), len(sets)))
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        a, b = np.searchsorted(column, [at, at + COLUMNS])
-        part = np.zeros((len(sets), COLUMNS), np.float32)
-        part[row[a:b], column[a:b] - at] = 1
-        overlap += part @ part.T
-    linked = (overlap > 0) & (100 * overlap >= percent * (n[:, None] + n - overlap))
-    least = np.argsort(np.argsort(ids))
-    while True:
-        now = np.minimum(least, np.where(linked, least, len(ids)).min(axis=1))
-        if (now == least).all():
-            break
-        least = now
-    head = np.sort(ids)[least]
-    return ids[ids != head], head[ids != head]
-
-
-def compared(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that join what is similar within each of the stored ``groups`` (node, doc_id)."""
-
-    def compare(group: pa.Table) -> pa.Table:
-        a, b = joined_within(group["doc_id"].to_numpy(), list(shingle_sets(group["text"], size)), percent)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    texts = docs.select("doc_id", "text").join(_light(groups.select("doc_id").distinct()), "doc_id", "left_semi")
-    return groups.join(texts, "doc_id").groupBy("node").applyInArrow(compare, "a BIGINT, b BIGINT")
-
-
 def branches(members: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     """Members of the next nodes: each node picks one token, and so often a second one that similar documents keep meeting."""
     draw = lambda salt, n: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(n)).cast("int")
@@ -120,24 +81,14 @@ def open_members(members: DataFrame, groups: DataFrame, path: str) -> DataFrame:
     alike = F.when(small, F.lit(0)).otherwise(F.col("node"))
     chosen = nodes.where("low < high").withColumn("parts", F.when(small, 0).otherwise(parts)).groupBy("n", "same", "parts", alike).agg(
         F.min("node").alias("node"), F.min("first").alias("first"))
-    chosen = _stored(chosen.select("node", "first", "parts"), f"{path}-nodes")
-    return _stored(members.select("doc_id", "node").join(_light(chosen), "node"), f"{path}-members")
+    chosen = stored(chosen.select("node", "first", "parts"), f"{path}-nodes")
+    return stored(members.select("doc_id", "node").join(light(chosen), "node"), f"{path}-members")
 
 
 def _small(inside: DataFrame) -> DataFrame:
     return inside.where("parts = 0").select("node", "doc_id")
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _light(df: DataFrame) -> DataFrame:
-    """A stored table of a few integers per row, broadcast if it is short enough."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _blocks(large: DataFrame) -> DataFrame:
     """Members of large nodes in small groups, each with the node's first document."""
     block = lambda i: F.xxhash64("node", F.lit("block"), i)
@@ -163,14 +114,14 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     links of all.  Rows without an id get no component and are kept.  Other columns are not read.
     """
     spark, base = docs.sparkSession, run_dir(docs.sparkSession, "near-copies")
-    table = _stored(tokens_of(docs, size), f"{base}/tokens")
-    heads = _stored(table.where("digest is not null and doc_id is not null").groupBy("digest").agg(
+    table = stored(tokens_of(docs, size), f"{base}/tokens")
+    heads = stored(table.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("n_shingles", "doc_id").alias("n_shingles"), F.min_by("tokens", "doc_id").alias("tokens")), f"{base}/heads")
     groups, links, large = spark.createDataFrame([], "doc_id BIGINT, label BIGINT"), [], []
 
     def join_up(found: DataFrame, name: str) -> DataFrame:
-        links.append(_stored(compared(_stored(found, f"{base}/{name}-compared"), docs, size, percent), f"{base}/{name}-links"))
-        return _light(_stored(components(reduce(DataFrame.unionByName, links)).toDF("doc_id", "label"), f"{base}/{name}-groups"))
+        links.append(stored(compared(stored(found, f"{base}/{name}-compared"), docs, size, percent), f"{base}/{name}-links"))
+        return light(stored(components(reduce(DataFrame.unionByName, links)).toDF("doc_id", "label"), f"{base}/{name}-groups"))
 
     for trees in (range(FIRST_TREES), range(FIRST_TREES, TREES)):
         roots = F.explode(F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(t))) for t in trees]))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendkit.llm.similar import _light, _stored
+from blendkit.llm.overlaps import light, stored
 from blendkit.llm.words import find_words, grams, mix, text_bytes, text_slices
 from blendkit.sources.tables import read_table, run_dir
 
@@ -71,7 +71,7 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 def _compared(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The stored ``pairs`` (doc_id, match) with the Jaccard similarity of their shingles, from ``threshold`` on."""
     ids = pairs.select(F.explode(F.array("doc_id", "match")).alias("doc_id")).distinct()
-    texts = texts.join(_light(ids), "doc_id", "left_semi")
+    texts = texts.join(light(ids), "doc_id", "left_semi")
     both = pairs.join(texts, "doc_id").join(texts.toDF("match", "other"), "match")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,23 +99,23 @@ def matching_documents(docs: DataFrame, threshold: float = 0.8, rows: int = 5) -
     texts = docs.select("doc_id", "text").where(r"doc_id is not null and text rlike '[^\\x20\\x09-\\x0D]'")
     width = 2 * rows
     bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // rows - 1)), lambda i: F.xxhash64(i, F.substring(F.col("fingerprint"), i * width + 1, F.lit(width))))
-    members = _stored(fingerprint(texts).select("doc_id", bands.alias("bands")), f"{base}/bands").select("doc_id", F.explode("bands").alias("band"))
+    members = stored(fingerprint(texts).select("doc_id", bands.alias("bands")), f"{base}/bands").select("doc_id", F.explode("bands").alias("band"))
     several = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("band")
-    members = _stored(members.join(_light(_stored(several, f"{base}/shared-bands")), "band"), f"{base}/members")
+    members = stored(members.join(light(stored(several, f"{base}/shared-bands")), "band"), f"{base}/members")
 
     seen = links = spark.createDataFrame([], MATCHES)
     for step in ("first", "next"):
         unmatched = members.join(links.select("doc_id").distinct(), "doc_id", "left_anti")
         firsts = unmatched.groupBy("band").agg(F.min("doc_id").alias("match"))
-        pairs = _stored(unmatched.join(firsts, "band").where("match < doc_id").select("doc_id", "match").distinct().join(seen, ["doc_id", "match"], "left_anti"), f"{base}/{step}-pairs")
-        links = links.unionByName(_stored(_compared(pairs, texts, threshold), f"{base}/{step}-links"))
+        pairs = stored(unmatched.join(firsts, "band").where("match < doc_id").select("doc_id", "match").distinct().join(seen, ["doc_id", "match"], "left_anti"), f"{base}/{step}-pairs")
+        links = links.unionByName(stored(_compared(pairs, texts, threshold), f"{base}/{step}-links"))
         seen = seen.select("doc_id", "match").unionByName(pairs)
     best = links.groupBy("doc_id").agg(F.min("match").alias("best"))
     later = members.join(best, "doc_id", "left").select("band", "doc_id", F.coalesce("best", "doc_id").alias("best"))
     rest = later.join(members.toDF("band", "match"), "band").where("match < best").select("doc_id", "match").distinct()
-    rest = _stored(rest.join(seen, ["doc_id", "match"], "left_anti"), f"{base}/other-pairs")
+    rest = stored(rest.join(seen, ["doc_id", "match"], "left_anti"), f"{base}/other-pairs")
     links = links.unionByName(_compared(rest, texts, threshold))
-    return _stored(links.groupBy("doc_id").agg(F.min(F.struct("match", "similarity")).alias("m")).select("doc_id", "m.match", "m.similarity"), f"{base}/matches")
+    return stored(links.groupBy("doc_id").agg(F.min(F.struct("match", "similarity")).alias("m")).select("doc_id", "m.match", "m.similarity"), f"{base}/matches")
 
 
 def with_next(docs: DataFrame, ranges: int, run, schema: str) -> DataFrame:
@@ -169,4 +169,4 @@ def edited_fingerprints(docs: DataFrame, ranges: int) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of all documents and of an edited version of each, and the first document that each nearly copies."""
     docs = read_table(spark, sf_dir, "documents")
-    return edited_fingerprints(docs, int(spark.conf.get("spark.sql.shuffle.partitions"))).join(_light(matching_documents(docs)), "doc_id", "left")
+    return edited_fingerprints(docs, int(spark.conf.get("spark.sql.shuffle.partitions"))).join(light(matching_documents(docs)), "doc_id", "left")

@@ -21,25 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendkit.llm.graphs import components
-from blendkit.llm.words import find_words, grams, text_bytes, text_slices
+from blendkit.llm.overlaps import compared, light, shingle_sets, stored
+from blendkit.llm.words import text_slices
 from blendkit.sources.tables import read_table, run_dir
 
 FIRST_TILES = 6
 COMMON_SHARE = 2e-4
-BROADCAST_ROWS = 1_000_000  # of one or two integers each
 LAST_BIT = np.uint64(1 << 63)
 SLICE_BYTES = 1 << 20  # of text handled at once
 RANGES = np.arange(9, dtype=np.uint64) << np.uint64(60)  # eighths of all shingle hashes, which have 63 bits
 
 
-def shingle_sets(column, size: int) -> Iterator[np.ndarray]:
-    """Sorted distinct hashes of each text's runs of ``size`` words in lower case; a shorter text is one run."""
-    words = find_words(*text_bytes(column), lower=True)
-    runs = grams(words.hash, size) >> np.uint64(1)
-    for a, b in zip(words.first[:-1], words.first[1:]):
-        yield np.unique(runs[a:b - size + 1] if b - a >= size else grams(words.hash[a:b], b - a) >> np.uint64(1))
-
-
 def bitmap(shingles: np.ndarray) -> np.ndarray:
     """Bits that the shingles hash to, in 64-bit words; four to eight bits per shingle."""
     n = 1 << max(0, int(len(shingles) * 4 - 1).bit_length() - 6)
@@ -124,25 +116,15 @@ def shingle_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id BIGINT, n_shingles BIGINT, digest BINARY, tiles ARRAY<BIGINT>, bitmap BINARY")
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _light(df: DataFrame) -> DataFrame:
-    """A stored table of a few integers per row, broadcast if it is short enough, else joined by shuffle."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _labelled(table: DataFrame, joined: DataFrame) -> DataFrame:
     """``table`` with each document's component as ``label``; its own id where it has no link."""
-    return table.join(_light(joined.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
+    return table.join(light(joined.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the stored ``pairs`` (a, b) whose texts' shingle sets overlap enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = docs.select("doc_id", "text").join(_light(ids), "doc_id", "left_semi")
+    needed = docs.select("doc_id", "text").join(light(ids), "doc_id", "left_semi")
     both = (pairs.join(needed.toDF("a", "one"), "a").join(needed.toDF("b", "two"), "b")).select("a", "b", "one", "two")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,6 +139,19 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     return both.mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
+def linked_rows(n: int, pairs: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows, the smallest one that the ``pairs`` link it with over any path."""
+    least = np.arange(n)
+    while True:
+        before = least.copy()
+        low = np.minimum(least[pairs[:, 0]], least[pairs[:, 1]])
+        for side in (0, 1):
+            np.minimum.at(least, pairs[:, side], low)
+        least = least[least]
+        if (least == before).all():
+            return least
+
+
 def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable over links.
 
@@ -167,43 +162,48 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     links of all.  Rows without an id get no component.
     """
     spark, base = docs.sparkSession, run_dir(docs.sparkSession, "similar")
-    table = _stored(shingle_table(docs, size, percent), f"{base}/shingles")
+    table = stored(shingle_table(docs, size, percent), f"{base}/shingles")
     copies = table.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    heads = _stored(copies.select("doc_id", "digest"), f"{base}/heads")
-    unique = table.join(_light(heads.select("doc_id")), "doc_id", "left_semi")
+    heads = stored(copies.select("doc_id", "digest"), f"{base}/heads")
+    unique = table.join(light(heads.select("doc_id")), "doc_id", "left_semi")
 
     early = unique.select("doc_id", F.explode(F.slice("tiles", 1, FIRST_TILES)).alias("tile"))
     first = early.groupBy("tile").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("b < top").select("tile", "b")
-    pairs = _stored(early.join(first, "tile").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct(), f"{base}/first-pairs")
-    links = _stored(verified(pairs, docs, size, percent), f"{base}/first-links")
+    pairs = stored(early.join(first, "tile").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct(), f"{base}/first-pairs")
+    links = stored(verified(pairs, docs, size, percent), f"{base}/first-links")
 
-    joined = _stored(components(links), f"{base}/first-components")
+    joined = stored(components(links), f"{base}/first-components")
     labelled = _labelled(unique, joined)
     # Copies with edits of their own have those in their first tiles, and what they share in their last.
     shared = labelled.select("doc_id", "label", F.explode(F.slice(F.reverse("tiles"), 1, FIRST_TILES)).alias("tile"))
     hubs = shared.groupBy("tile").agg(F.min("doc_id").alias("b"), F.min_by("label", "doc_id").alias("other"), F.max("doc_id").alias("top")).where("b < top").drop("top")
-    pairs = _stored(shared.join(hubs, "tile").where("label <> other").select(F.col("doc_id").alias("a"), "b").distinct(), f"{base}/shared-pairs")
-    links = links.unionByName(_stored(verified(pairs, docs, size, percent), f"{base}/shared-links"))
+    pairs = stored(shared.join(hubs, "tile").where("label <> other").select(F.col("doc_id").alias("a"), "b").distinct(), f"{base}/shared-pairs")
+    links = links.unionByName(stored(verified(pairs, docs, size, percent), f"{base}/shared-links"))
 
-    labelled = _labelled(unique, _stored(components(links), f"{base}/shared-components"))
+    labelled = _labelled(unique, stored(components(links), f"{base}/shared-components"))
     members = labelled.select("doc_id", "label", "n_shingles", F.explode("tiles").alias("tile"))
     parted = members.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    still_open = _stored(parted.select("tile"), f"{base}/open-tiles")
+    still_open = stored(parted.select("tile"), f"{base}/open-tiles")
     # A tile is looked at in bands of size: documents whose sizes differ too much cannot be similar.
-    inside = _stored(members.join(_light(still_open), "tile"), f"{base}/open-members")
+    inside = stored(members.join(light(still_open), "tile"), f"{base}/open-members")
     # Tiles with the same members are looked at once.
     alike = inside.groupBy("tile").agg(F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"), F.count("*").alias("n"))
-    inside = inside.join(_light(_stored(alike.groupBy("members", "n").agg(F.min("tile").alias("tile")).select("tile"), f"{base}/distinct-tiles")), "tile", "left_semi")
-    maps = table.select("doc_id", "bitmap").join(_light(inside.select("doc_id").distinct()), "doc_id", "left_semi")
+    inside = inside.join(light(stored(alike.groupBy("members", "n").agg(F.min("tile").alias("tile")).select("tile"), f"{base}/distinct-tiles")), "tile", "left_semi")
+    maps = table.select("doc_id", "bitmap").join(light(inside.select("doc_id").distinct()), "doc_id", "left_semi")
 
-    def pair_up(tile: pa.Table) -> pa.Table:
+    def gather(tile: pa.Table) -> pa.Table:
         ids, n, label = (tile[c].to_numpy() for c in ("doc_id", "n_shingles", "label"))
-        found = _passing(n, label, [np.frombuffer(m.as_buffer(), np.uint64) for m in tile["bitmap"]], percent)
-        a, b = (ids[[p[i] for p in found]] if found else np.zeros(0, np.int64) for i in (0, 1))
-        return pa.table({"a": pa.array(np.maximum(a, b), pa.int64()), "b": pa.array(np.minimum(a, b), pa.int64())})
-
-    late = inside.join(maps, "doc_id").groupBy("tile").applyInArrow(pair_up, "a BIGINT, b BIGINT").where("a > b").distinct()
-    rest = verified(_stored(late, f"{base}/late-pairs"), docs, size, percent)
+        found = np.array(_passing(n, label, [np.frombuffer(m.as_buffer(), np.uint64) for m in tile["bitmap"]], percent), np.int64).reshape(-1, 2)
+        group = linked_rows(len(ids), found)
+        full = np.isin(group, group[found[:, 0]])
+        return pa.table({"tile": pa.array(np.full(full.sum(), tile["tile"][0].as_py()), pa.int64()), "group": pa.array(group[full], pa.int32()), "doc_id": pa.array(ids[full], pa.int64())})
+
+    # What may be similar is gathered in groups, and a group's texts are compared in one place: a row for each member, not for each pair.
+    gathered = stored(inside.join(maps, "doc_id").groupBy("tile").applyInArrow(gather, "tile BIGINT, group INT, doc_id BIGINT"), f"{base}/late-groups")
+    alike = gathered.groupBy("tile", "group").agg(F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"), F.count("*").alias("n"))
+    once = stored(alike.groupBy("members", "n").agg(F.min_by(F.struct("tile", "group"), F.struct("tile", "group")).alias("g")).select("g.*"), f"{base}/distinct-groups")
+    members = stored(gathered.join(light(once), ["tile", "group"]).select(F.xxhash64("tile", "group").alias("node"), "doc_id"), f"{base}/late-members")
+    rest = stored(compared(members, docs, size, percent), f"{base}/late-links")
     groups = components(links.unionByName(rest)).withColumnRenamed("node", "head")
     named = heads.withColumnRenamed("doc_id", "head").join(groups, "head", "left").select("digest", F.coalesce("component", "head").alias("component_id"))
     return table.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from blendkit.llm import chosen_paths
-from blendkit.llm.chosen_paths import joined_within, near_copies
+from blendkit.llm.chosen_paths import near_copies
+from blendkit.llm.overlaps import joined_within
 from tests.llm.conftest import WORDS
 
 
