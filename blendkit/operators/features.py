@@ -15,7 +15,7 @@ from blendkit.functions import blend as B
 from blendkit.operators.pca import BlendPCA, pca_score_sql
 from blendkit.operators.quantiles import quantiles
 from blendkit.schema import DEFAULT, BlendSchema
-from blendkit.sources.tables import ensure_checkpoint_dir
+from blendkit.sources.tables import run_dir
 
 
 def require_columns(df: DataFrame, cols: list[str], what: str = "input") -> None:
@@ -94,20 +94,24 @@ class BlendFeaturizer(Estimator, _FeaturizerParams, DefaultParamsReadable, Defau
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, df: DataFrame) -> "BlendFeaturizerModel":
+        return self.fit_and_write(df, run_dir(df.sparkSession, "raw-features"))[0]
+
+    def fit_and_write(self, df: DataFrame, path: str, keep: tuple[str, ...] = ()) -> tuple["BlendFeaturizerModel", DataFrame]:
+        """The model, and the stored table of ``keep`` and the features before their gaps are filled.
+
+        The features are computed once: the medians come from the stored table.
+        """
         s = DEFAULT
-        clean = clean_inputs(df, s)
-        pca = BlendPCA(inputCols=s.property_cols, k=self.getOrDefault(self.pcaK)).fit(clean)
-        pca_fit = pca.fitted()
-        ensure_checkpoint_dir(df.sparkSession)
-        # Materialise once: the median search makes several passes over the features.
-        raw = raw_feature_table(df, s, pca_fit).checkpoint(eager=True)
+        pca_fit = BlendPCA(inputCols=s.property_cols, k=self.getOrDefault(self.pcaK)).fit(clean_inputs(df, s)).fitted()
+        raw_feature_table(df, s, pca_fit, keep).write.parquet(path)
+        raw = df.sparkSession.read.parquet(path)
         names = feature_names(s, len(pca_fit["loadings"]))
         err = self.getOrDefault(self.relativeError)
         med = quantiles(raw, names, [0.5], None if err < 0 else err)
         model = BlendFeaturizerModel()
         model._set(pcaFit=json.dumps(pca_fit), medians=json.dumps({n: med[n].values[0] for n in names}),
                    featureNames=names, inputNames=s.input_cols)
-        return model
+        return model, raw
 
 
 class BlendFeaturizerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -131,8 +135,11 @@ class BlendFeaturizerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return raw_feature_table(df, DEFAULT, self.pca_fit(), keep)
 
     def transform_keep(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        return self.fill_gaps(self.raw(df, keep), keep)
+
+    def fill_gaps(self, raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Raw features with the training medians in place of NULL."""
         med = self.feature_medians()
-        raw = self.raw(df, keep)
         exprs = [f"`{n}`" if med.get(n) is None else f"coalesce(`{n}`, {float(med[n])!r}D) AS `{n}`"
                  for n in self.features()]
         return raw.selectExpr(*[f"`{k}`" for k in keep], *exprs)

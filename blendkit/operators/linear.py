@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from blendkit.functions.cleaning import MAPE_EPS
 from blendkit.functions.mixing import mixing_features, shares
+from blendkit.operators.sums import as_matrix, sum_arrays
 from blendkit.schema import DEFAULT as S
 
 BLOCK = "fold INT, x BINARY, y BINARY"
@@ -32,12 +33,6 @@ RELATIVE_PENALTY = 0.01
 ROUNDS = 30  # of reweighting; predictions are then within 2% of a label's range of the exact fit
 SHARPEST = 1e-3  # of the first mean error: below this, errors count as squares
 CONSTANT = 1e-12  # share of a feature's square sum: less variance than this is rounding
-TASKS_PER_CORE = 4
-
-
-def as_matrix(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
-    """The columns as doubles, null as NaN."""
-    return np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.float64) for c in columns], axis=1)
 
 
 def filled_inputs(batch: pa.RecordBatch, medians: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,31 +47,6 @@ def selected(df: DataFrame, *more: str | Column) -> DataFrame:
     return df.select(*more, *[F.col(c).cast("double").alias(c) for c in S.input_cols])
 
 
-def sum_arrays(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]],
-               finish: Callable[[int, np.ndarray], np.ndarray] = lambda key, total: total) -> dict[int, np.ndarray]:
-    """Sum the arrays that ``work`` yields under each key over all of ``df``, then ``finish`` each sum.
-
-    A task adds up all that it reads, so few and small rows are shuffled.
-    """
-
-    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for b in batches:
-            for key, value in work(b):
-                totals[key] = totals[key] + value if key in totals else value
-        for key, total in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([key], pa.int32()), pa.array([np.asarray(total, np.float64).tobytes()], pa.binary())], ["key", "total"])
-
-    def whole(table: pa.Table) -> pa.Table:
-        key = table["key"][0].as_py()
-        total = np.sum([np.frombuffer(t.as_buffer()) for t in table["total"]], axis=0)
-        return pa.table({"key": pa.array([key], pa.int32()), "total": pa.array([np.asarray(finish(key, total), np.float64).tobytes()], pa.binary())})
-
-    tasks = df.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
-    sums = df.coalesce(tasks).mapInArrow(part, "key INT, total BINARY").groupBy("key").applyInArrow(whole, "key INT, total BINARY")
-    return {r["key"]: np.frombuffer(r["total"]) for r in sums.collect()}
-
-
 def add_up(blocks: DataFrame, work: Callable[[int, np.ndarray, np.ndarray], Iterable[tuple[int, np.ndarray]]], *finish) -> dict[int, np.ndarray]:
     """:func:`sum_arrays` over stored blocks, which ``work`` gets as ``(fold, features, labels)``."""
 

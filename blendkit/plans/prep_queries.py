@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from blendkit.functions import blend as B
 from blendkit.functions.cleaning import clip, finite
 from blendkit.operators import profile as P
-from blendkit.operators.features import BlendFeaturizer, clean_inputs, engineered_names, require_columns
-from blendkit.operators.pca import BlendPCA
-from blendkit.operators.prepare import MedianImputer, RobustScaler
+from blendkit.operators.features import BlendFeaturizer, BlendFeaturizerModel, clean_inputs, engineered_names, require_columns
+from blendkit.operators.pca import BlendPCA, BlendPCAModel
+from blendkit.operators.prepare import MedianImputer, MedianImputerModel, RobustScaler, RobustScalerModel
 from blendkit.operators.quantiles import quantiles
 from blendkit.operators.splits import fold_assignment, holdout_flags
 from blendkit.plans import duck as D
+from blendkit.plans.fits import stored_fit
 from blendkit.schema import DEFAULT as S
-from blendkit.sources.tables import BLEND_TEST, BLEND_TRAIN, read_table, run_dir
+from blendkit.sources.store import latest_version, publish_version, read_version
+from blendkit.sources.tables import BLEND_TEST, BLEND_TRAIN, published_dir, read_table, run_dir
 
 
 def _train(spark, sf_dir):
@@ -67,27 +69,24 @@ def nonfinite_to_null(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.struct(F.lit(c).alias("column"), finite(F.col(c).cast("double")).alias("value")) for c in cols])))
 
 
-def _impute(spark, sf_dir, relative_error):
-    est = MedianImputer(inputCols=S.input_cols, relativeError=relative_error)
-    model = est.fit(_train(spark, sf_dir))
-    model.write().overwrite().save(f"{run_dir(spark, 'median-impute')}/model")
+def _impute(spark, sf_dir, name, relative_error):
+    model = stored_fit(spark, sf_dir, name, MedianImputerModel, MedianImputer(inputCols=S.input_cols, relativeError=relative_error).fit)
     return model.transform(_test(spark, sf_dir).select(S.key, *S.input_cols))
 
 
 def median_impute(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scoring inputs with missing cells filled by exact training medians."""
-    return _impute(spark, sf_dir, -1.0)
+    return _impute(spark, sf_dir, "input-medians", -1.0)
 
 
 def median_impute_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """As median_impute with sketch medians within rank error 0.001."""
-    return _impute(spark, sf_dir, 0.001)
+    return _impute(spark, sf_dir, "input-medians-approx", 0.001)
 
 
 def robust_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scoring inputs centred by training medians and divided by training IQRs."""
-    model = RobustScaler(inputCols=S.input_cols).fit(_train(spark, sf_dir))
-    model.write().overwrite().save(f"{run_dir(spark, 'robust-scale')}/model")
+    model = stored_fit(spark, sf_dir, "input-scales", RobustScalerModel, RobustScaler(inputCols=S.input_cols).fit)
     return model.transform(_test(spark, sf_dir).select(S.key, *S.input_cols))
 
 
@@ -140,10 +139,9 @@ def clip_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
         for j in range(1, S.targets + 1)])))
 
 
-def fit_pca(spark: SparkSession, sf_dir: str):
-    model = BlendPCA(inputCols=S.property_cols, k=10).fit(clean_inputs(_train(spark, sf_dir), S))
-    model.write().overwrite().save(f"{run_dir(spark, 'pca')}/model")
-    return model
+def fit_pca(spark: SparkSession, sf_dir: str) -> BlendPCAModel:
+    """The training table's stored principal components."""
+    return stored_fit(spark, sf_dir, "components", BlendPCAModel, lambda train: BlendPCA(inputCols=S.property_cols, k=10).fit(clean_inputs(train, S)))
 
 
 def pca_loadings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -166,37 +164,40 @@ def _long_features(wide: DataFrame, names: list[str], with_labels: bool) -> Data
     return wide.select(S.key, F.inline(F.array(*entries)))
 
 
-def build_feature_table(spark: SparkSession, sf_dir: str) -> tuple[str, object]:
-    """Fit the featurizer on the training table; write it and the wide table; return the folder."""
-    train = _train(spark, sf_dir)
-    model = BlendFeaturizer().fit(train)
-    out = run_dir(spark, "feature-table")
-    model.write().overwrite().save(f"{out}/featurizer")
-    model.transform_keep(train, keep=(S.key, *S.target_cols)).write.mode("overwrite").parquet(f"{out}/features")
-    return out, model
+def stored_features(spark: SparkSession, sf_dir: str) -> tuple[BlendFeaturizerModel, DataFrame]:
+    """The training table's featurizer and its stored features, with keys and labels, before their gaps are filled.
+
+    Both are kept for scoring; they are made again only when the training table was replaced.
+    """
+    raw, keep = published_dir(spark, sf_dir, "raw-features"), (S.key, *S.target_cols)
+
+    def fit(train: DataFrame) -> BlendFeaturizerModel:
+        path = run_dir(spark, "raw-features")
+        model, _ = BlendFeaturizer().fit_and_write(train, path, keep)
+        publish_version(spark, raw, {"path": path})
+        return model
+
+    model = stored_fit(spark, sf_dir, "featurizer", BlendFeaturizerModel, fit)
+    return model, spark.read.parquet(read_version(spark, raw, latest_version(spark, raw))["path"])
 
 
 def feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 409 cleaned, imputed training features and the labels, as a long table."""
-    out, model = build_feature_table(spark, sf_dir)
-    wide = spark.read.parquet(f"{out}/features")
-    return _long_features(wide, model.features(), with_labels=True)
+    model, raw = stored_features(spark, sf_dir)
+    return _long_features(model.fill_gaps(raw, (S.key, *S.target_cols)), model.features(), with_labels=True)
 
 
 def scoring_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 409 features of the scoring blends, built with training statistics only."""
-    out, model = build_feature_table(spark, sf_dir)
-    model.transform_keep(_test(spark, sf_dir), keep=(S.key,)).write.mode("overwrite").parquet(f"{out}/scoring-features")
-    wide = spark.read.parquet(f"{out}/scoring-features")
-    return _long_features(wide, model.features(), with_labels=False)
+    """The 409 features of the scoring blends, built with the stored training statistics only."""
+    model, _ = stored_features(spark, sf_dir)
+    path = run_dir(spark, "scoring-features")
+    model.transform_keep(_test(spark, sf_dir), keep=(S.key,)).write.parquet(path)
+    return _long_features(spark.read.parquet(path), model.features(), with_labels=False)
 
 
 def feature_target_corr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pearson correlation of each engineered feature (before median fill) with each label."""
-    train = _train(spark, sf_dir)
-    pca = BlendPCA(inputCols=S.property_cols, k=10).fit(clean_inputs(train, S))
-    from blendkit.operators.features import raw_feature_table
-    raw = raw_feature_table(train, S, pca.fitted(), keep=tuple(S.target_cols))
+    _, raw = stored_features(spark, sf_dir)
     return P.pearson_block(raw, engineered_names(S, 10), S.target_cols, "feature", "target")
 
 

@@ -48,7 +48,7 @@ def missing_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows repeating an earlier row in all columns, ID included."""
-    return P.duplicate_summary(_train(spark, sf_dir))
+    return P.duplicate_summary(_train(spark, sf_dir), S.key)
 
 
 def histogram_series(s=S) -> tuple[dict, dict]:
@@ -191,7 +191,7 @@ def profile_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         out.append(P.missing_counts(df).select(F.lit(name).alias("table"), F.lit("missing").alias("section"),
                                                F.col("column").alias("item"), F.lit("missing").alias("metric"),
                                                F.col("missing").cast("double").alias("value")))
-        dup = P.duplicate_summary(df)
+        dup = P.duplicate_summary(df, S.key)
         out.append(dup.select(F.lit(name).alias("table"), F.lit("duplicates").alias("section"), F.lit("all columns").alias("item"),
                               F.lit("duplicate_rows").alias("metric"), F.col("duplicate_rows").cast("double").alias("value")))
         fs = B.fraction_sum(S)

@@ -4,6 +4,7 @@ import os
 import numpy as np
 import pytest
 
+from blendkit.operators.features import BlendFeaturizer, clean_inputs, feature_names, with_features
 from blendkit.plans import prep_queries as Q
 from tests.helpers import check_against_sql, duck, to_pandas
 
@@ -93,16 +94,30 @@ def test_pca_matches_numpy(spark, odd_dir):
     np.testing.assert_allclose(fit_rows[[f"PCA_{k}" for k in range(10)]].mean().to_numpy(), 0, atol=1e-9)
 
 
-def test_feature_tables(spark, sf0001):
+def test_feature_tables(spark, sf0001, monkeypatch):
+    features = feature_names(S)
     ft = to_pandas(Q.feature_table(spark, sf0001))
     raw = duck(sf0001, "SELECT * FROM blend_train")
-    assert len(ft) == 419 * len(raw)
-    assert sorted(ft.position.unique()) == list(range(1, 420))
-    feats = ft[ft.position <= 409]
-    assert feats.value.notna().all()
-    st = to_pandas(Q.scoring_feature_table(spark, sf0001))
-    test = duck(sf0001, "SELECT ID FROM blend_test")
-    assert len(st) == 409 * len(test) and st.value.notna().all()
+    assert len(ft) == 419 * len(raw) and len(features) == 409
+    assert ft[["position", "feature"]].drop_duplicates().sort_values("position").values.tolist() == [[i, n] for i, n in enumerate(features + S.target_cols, 1)]
+
+    def columns(name):  # every feature but the components, straight from its definition
+        clean = clean_inputs(spark.read.parquet(f"{sf0001}/{name}.parquet"), S, keep=(S.key,))
+        return with_features(clean, S, keep=(S.key,), as_double=True).toPandas().set_index(S.key)
+
+    want = columns("blend_train")
+    for name in want.columns:
+        got = ft.value[ft.feature == name].sort_values().to_numpy()
+        np.testing.assert_allclose(got, np.sort(want[name].fillna(want[name].median()).to_numpy()), rtol=1e-9, atol=1e-12)
+
+    def refit(*_):
+        raise AssertionError("scoring must not fit anything")
+
+    monkeypatch.setattr(BlendFeaturizer, "fit_and_write", refit)
+    st = to_pandas(Q.scoring_feature_table(spark, sf0001)).pivot(index=S.key, columns="feature", values="value")
+    scored = columns("blend_test")
+    assert st.shape == (len(scored), 409) and st.notna().all().all()
+    np.testing.assert_allclose(st[want.columns].sort_index(), scored.fillna(want.median()).sort_index(), rtol=1e-9, atol=1e-12)
 
 
 def test_feature_target_corr_shape(spark, sf0001):
