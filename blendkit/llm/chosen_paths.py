@@ -29,7 +29,6 @@ from blendkit.llm.words import mix, text_slices
 from blendkit.sources.tables import read_table, run_dir
 
 TREES = 10
-FIRST_TREES = 2  # these find most links; the others look only where documents are not joined yet
 TOKENS = 32
 SMALL_NODE = 512  # documents
 NODE_SHINGLES = 2_000_000
@@ -117,18 +116,16 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     table = stored(tokens_of(docs, size), f"{base}/tokens")
     heads = stored(table.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("n_shingles", "doc_id").alias("n_shingles"), F.min_by("tokens", "doc_id").alias("tokens")), f"{base}/heads")
-    groups, links, large = spark.createDataFrame([], "doc_id BIGINT, label BIGINT"), [], []
+    groups, links = spark.createDataFrame([], "doc_id BIGINT, label BIGINT"), []
 
     def join_up(found: DataFrame, name: str) -> DataFrame:
         links.append(stored(compared(stored(found, f"{base}/{name}-compared"), docs, size, percent), f"{base}/{name}-links"))
         return light(stored(components(reduce(DataFrame.unionByName, links)).toDF("doc_id", "label"), f"{base}/{name}-groups"))
 
-    for trees in (range(FIRST_TREES), range(FIRST_TREES, TREES)):
-        roots = F.explode(F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(t))) for t in trees]))
-        inside = open_members(heads.select("doc_id", "n_shingles", roots.alias("node")), groups, f"{base}/trees-{trees.start}")
-        large.append(inside.where("parts > 0"))
-        groups = join_up(_small(inside).unionByName(_blocks(large[-1])), f"trees-{trees.start}")
-    members, found = reduce(DataFrame.unionByName, large), []
+    roots = F.explode(F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(t))) for t in range(TREES)]))
+    inside = open_members(heads.select("doc_id", "n_shingles", roots.alias("node")), groups, f"{base}/roots")
+    members, found = inside.where("parts > 0"), []
+    groups = join_up(_small(inside).unionByName(_blocks(members)), "roots")
     for level in range(1, LAST_LEVEL + 1):
         if not members.take(1):
             break

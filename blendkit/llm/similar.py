@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendkit.llm.graphs import components
+from blendkit.llm.graphs import components, linked_rows
 from blendkit.llm.overlaps import compared, light, shingle_sets, stored
 from blendkit.llm.words import text_slices
 from blendkit.sources.tables import read_table, run_dir
@@ -139,19 +139,6 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     return both.mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
-def linked_rows(n: int, pairs: np.ndarray) -> np.ndarray:
-    """For each of ``n`` rows, the smallest one that the ``pairs`` link it with over any path."""
-    least = np.arange(n)
-    while True:
-        before = least.copy()
-        low = np.minimum(least[pairs[:, 0]], least[pairs[:, 1]])
-        for side in (0, 1):
-            np.minimum.at(least, pairs[:, side], low)
-        least = least[least]
-        if (least == before).all():
-            return least
-
-
 def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable over links.
 
