@@ -31,7 +31,7 @@ from blendkit.sources.tables import read_table, run_dir
 TREES = 10
 TOKENS = 32
 SMALL_NODE = 512  # documents
-NODE_SHINGLES = 2_000_000
+NODE_SHINGLES = 500_000
 LAST_LEVEL = 16
 SLICE_BYTES = 1 << 20
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

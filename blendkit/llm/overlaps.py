@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blendkit.llm.words import find_words, grams, text_bytes
 
-COLUMNS = 8192  # of a matrix at once
+COLUMNS = 2048  # of a matrix at once
 BROADCAST_ROWS = 1_000_000  # of a few integers each
 
 
@@ -38,8 +38,9 @@ def joined_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     n = np.array([len(s) for s in sets], np.float64)
     keys, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[place]  # only what two sets share matters
-    row = np.repeat(np.arange(len(sets)), n.astype(np.int64))
-    row, column = row[column >= 0], column[column >= 0]
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), n.astype(np.int64))
+    row, column = row[column >= 0], column[column >= 0].astype(np.int32)
+    del keys, place, count
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     overlap = np.zeros((len(sets), len(sets)))
