@@ -142,6 +142,26 @@ def linear_mix_error_by_dominant(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.avg(F.col("y") - F.col("p")).alias("mean_residual"))
 
 
+def linear_mix_error_by_component_count(spark: SparkSession, sf_dir: str, least_share: float = 0.01) -> DataFrame:
+    """Linear-mix MAPE and mean residual per label and number of components above ``least_share``."""
+    used = sum((F.when(F.col(f) > least_share, 1).otherwise(0) for f in S.fraction_cols), F.lit(0))
+    long = _clean_train(spark, sf_dir).select(used.cast("int").alias("component_count"), F.inline(F.array(*[
+        F.struct(F.lit(S.target(j)).alias("target"), B.linear_mix(S, j).alias("p"), F.col(S.target(j)).alias("y"))
+        for j in range(1, S.targets + 1)])))
+    return long.filter(F.col("p").isNotNull()).groupBy("target", "component_count").agg(
+        F.count("*").alias("n"), F.avg(ape(F.col("y"), F.col("p"))).alias("mape"), F.avg(F.col("y") - F.col("p")).alias("mean_residual"))
+
+
+def extrapolation_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scoring inputs outside the finite range that the training table has for their column."""
+    inputs = [finite(F.col(c).cast("double")) for c in S.input_cols]
+    seen = _train(spark, sf_dir).agg(*[f(v).alias(f"{n}{i}") for i, v in enumerate(inputs) for n, f in (("lo", F.min), ("hi", F.max))]).first()
+    cells = [F.struct(F.lit(c).alias("column"), v.alias("value"), F.lit(seen[f"lo{i}"]).alias("train_min"), F.lit(seen[f"hi{i}"]).alias("train_max"))
+             for i, (c, v) in enumerate(zip(S.input_cols, inputs)) if seen[f"lo{i}"] is not None]
+    long = read_table(spark, sf_dir, BLEND_TEST).select(S.key, F.inline(F.array(*cells)))
+    return long.where((F.col("value") < F.col("train_min")) | (F.col("value") > F.col("train_max")))
+
+
 def train_test_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per input column: counts, missing, mean and median in training vs scoring rows."""
     tr = P.column_profile(_train(spark, sf_dir), S.input_cols)
@@ -267,6 +287,16 @@ LINEAR_MIX_ERROR_BY_DOMINANT_SQL = f"WITH {_CT}, l AS (" + " UNION ALL ".join(
     "FROM l WHERE p IS NOT NULL AND d IS NOT NULL GROUP BY ALL"
 
 
+_COUNT = " + ".join(f"CASE WHEN {D.q(f)} > 0.01 THEN 1 ELSE 0 END" for f in S.fraction_cols)
+LINEAR_MIX_ERROR_BY_COMPONENT_COUNT_SQL = f"WITH {_CT}, l AS (" + " UNION ALL ".join(
+    f"SELECT '{S.target(j)}' AS target, {_COUNT} AS d, {D.lin(j)} AS p, {D.q(S.target(j))} AS y FROM c" for j in range(1, S.targets + 1)
+) + f") SELECT target, d AS component_count, count(*) AS n, avg({D.ape('y', 'p')}) AS mape, avg(y - p) AS mean_residual FROM l WHERE p IS NOT NULL GROUP BY ALL"
+
+EXTRAPOLATION_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT ID, '{c}' AS \"column\", v AS value, lo AS train_min, hi AS train_max FROM (SELECT ID, {D.fin(D.q(c))} AS v FROM blend_test), "
+    f"(SELECT min({D.fin(D.q(c))}) AS lo, max({D.fin(D.q(c))}) AS hi FROM blend_train) WHERE v < lo OR v > hi" for c in S.input_cols)
+
+
 def _shift_side(table: str, c: str) -> str:
     x = D.fin(D.q(c))
     return (f"(SELECT count({x}) AS n, count(*) - count({x}) AS missing, avg({x}) AS mean, "

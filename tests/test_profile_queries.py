@@ -14,6 +14,8 @@ CASES = [
     ("linear_mix_mape", Q.LINEAR_MIX_MAPE_SQL, ["target"]),
     ("mixing_rule_mape", Q.MIXING_RULE_MAPE_SQL, ["target", "rule"]),
     ("linear_mix_error_by_dominant", Q.LINEAR_MIX_ERROR_BY_DOMINANT_SQL, ["target", "dominant_component"]),
+    ("linear_mix_error_by_component_count", Q.LINEAR_MIX_ERROR_BY_COMPONENT_COUNT_SQL, ["target", "component_count"]),
+    ("extrapolation_audit", Q.EXTRAPOLATION_AUDIT_SQL, ["ID", "column"]),
     ("train_test_shift", Q.TRAIN_TEST_SHIFT_SQL, ["column"]),
     ("component_stock_counts", Q.COMPONENT_STOCK_COUNTS_SQL, None),
     ("box_summary", Q.BOX_SUMMARY_SQL, ["target"]),
