@@ -11,6 +11,7 @@ probability of 0.15 to the power of :data:`TREES`.
 Large nodes are groups with much in common.  At the roots, their members are dealt into
 blocks that are compared together with one document of the node, differently in each tree.  This
 joins dense groups of any size in linear time, and a node that holds a single group is done.
+So is a node with one group and few others: those few are compared with the whole group, in blocks.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from blendkit.sources.tables import read_table, run_dir
 TREES = 10
 TOKENS = 32
 SMALL_NODE = 512  # documents
+FEW = 2 * SMALL_NODE  # beside a group that is joined already
 NODE_SHINGLES = 500_000
 LAST_LEVEL = 16
 SLICE_BYTES = 1 << 20
@@ -103,6 +105,29 @@ def _pairs_of_blocks(large: DataFrame) -> DataFrame:
     return both.select(F.xxhash64("node", F.lit("pair"), F.least("own", "i"), F.greatest("own", "i")).alias("node"), "doc_id")
 
 
+def mostly_joined(large: DataFrame, groups: DataFrame, path: str) -> DataFrame:
+    """Members of those ``large`` nodes that hold one main group and few others: node, doc_id, the group, and whether it is the member's own."""
+    named = large.select("node", "doc_id").join(groups, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    sizes = named.groupBy("node", "label").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("node").agg(F.sum("n").alias("all"), F.max(F.struct("n", "label")).alias("top"))
+    main = stored(main.where(F.col("all") - F.col("top.n") <= FEW).select("node", F.col("top.label").alias("main")), f"{path}-main")
+    return stored(named.join(light(main), "node").select("node", "doc_id", "main", (F.col("label") == F.col("main")).alias("own")), f"{path}-mostly")
+
+
+def _around(mostly: DataFrame, heads: DataFrame, path: str) -> DataFrame:
+    """Members in groups to compare: blocks of the few others of each main group with each block of it, and with each other."""
+    sides = stored(mostly.select("main", "own", "doc_id").distinct().join(heads.select("doc_id", "n_shingles"), "doc_id"), f"{path}-sides")
+    parts = F.ceil(F.greatest(2 * F.count("doc_id") / SMALL_NODE, 2 * F.sum("n_shingles") / NODE_SHINGLES)).cast("int")
+    count = stored(sides.groupBy("main", "own").agg(parts.alias("parts")), f"{path}-parts")
+    mine = count.where("own").select("main", F.col("parts").alias("mine"))
+    dealt = sides.join(light(stored(mine.join(count.where("not own").select("main", F.col("parts").alias("theirs")), "main"), f"{path}-blocks")), "main")
+    blocks = lambda own, n: F.transform(F.sequence(F.lit(0), F.col(n) - 1), lambda i: F.struct(F.lit(own).alias("own"), i.alias("part")))
+    part = F.struct("own", F.pmod(F.xxhash64("doc_id"), F.when(F.col("own"), F.col("mine")).otherwise(F.col("theirs"))).cast("int").alias("part"))
+    faced = F.when(F.col("own"), blocks(False, "theirs")).otherwise(F.concat(blocks(True, "mine"), F.when(F.col("theirs") > 1, blocks(False, "theirs")).otherwise(F.array())))
+    both = dealt.select("main", "doc_id", part.alias("part"), F.explode(faced).alias("other"))
+    return both.select(F.xxhash64("main", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "doc_id")
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id reachable over links) and whether the row is kept.
 
@@ -124,14 +149,19 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
 
     roots = F.explode(F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(t))) for t in range(TREES)]))
     inside = open_members(heads.select("doc_id", "n_shingles", roots.alias("node")), groups, f"{base}/roots")
-    members, found = inside.where("parts > 0"), []
+    members, found, around = inside.where("parts > 0"), [], []
     groups = join_up(_small(inside).unionByName(_blocks(members)), "roots")
     for level in range(1, LAST_LEVEL + 1):
+        around.append(mostly_joined(members, groups, f"{base}/level-{level}"))
+        members = members.join(light(around[-1].select("node").distinct()), "node", "left_anti")
         if not members.take(1):
             break
         inside = open_members(branches(members.select("doc_id", "node"), heads, percent), groups, f"{base}/level-{level}")
         members = inside.where("parts > 0")
         found += [_small(inside)] + ([_pairs_of_blocks(members)] if level == LAST_LEVEL else [])
+    mostly = reduce(DataFrame.unionByName, around)
+    if mostly.where("not own").take(1):
+        found.append(_around(mostly, heads, f"{base}/around"))
     if found:
         groups = join_up(reduce(DataFrame.unionByName, found), "paths")
     named = heads.select("digest", "doc_id").join(groups, "doc_id", "left").select("digest", F.coalesce("label", "doc_id").alias("component_id"))
