@@ -2,7 +2,7 @@
 
 Rules find assignments to secret-like names, access keys and long hexadecimal strings.
 Beyond the rules, a token is reported if it looks drawn at random: two Markov models of
-characters, one of what the rules found and one of ordinary words, give each pair of
+characters, one of what the rules found and one of ordinary identifiers, give each pair of
 neighbouring characters a log-likelihood ratio, and the mean over the token decides.
 """
 
@@ -23,6 +23,7 @@ RULES = (("assign", ASSIGN, 2, 6), ("access", ACCESS, 1, 20), ("hex", HEX, 1, 24
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = r"([A-Za-z0-9+/_=-]{20,})()"
 RANDOM = "random"
+LEAST_RATIO = 2.5  # names in code, paths and links stay below it, random keys above
 SPAN = "array<struct<start:int,kind:string,end:int,value:string>>"
 
 
@@ -56,12 +57,23 @@ def matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Co
     return F.when(worth_a_look(text, kind), F.aggregate(found, start, step, lambda s: s["spans"])).otherwise(F.array().cast(SPAN))
 
 
+def identifiers(text: Column) -> Column:
+    """The words of a text joined up as names in code, paths or links are, in one of seven ways that a hash picks."""
+    gap, number = r"[^A-Za-z0-9]+", F.pmod(F.xxhash64(text), F.lit(1000)).cast("string")
+    joints = [F.lit("_"), F.lit("-"), F.lit("/"), F.concat(F.lit("_"), number, F.lit("_")), F.concat(number, F.lit("-"))]
+    ways = [F.regexp_replace(text, F.lit(gap), j) for j in joints] + [F.upper(F.regexp_replace(text, gap, "_"))]
+    way, name = F.pmod(F.xxhash64(text, F.lit("way")), F.lit(len(ways) + 1)), F.when(F.lit(False), "")
+    for i, joined_up in enumerate(ways):
+        name = name.when(way == i, joined_up)
+    return name.otherwise(F.regexp_replace(F.initcap(F.regexp_replace(text, gap, " ")), " ", ""))
+
+
 def pair_ratios(docs: DataFrame, sample: int = 20_000) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each character after each other one.
 
     Learnt from about ``sample`` rows, chosen by a hash: keys and hexadecimal strings that
-    the rules find are the random examples, words of texts without such a match or a long token
-    with digits the ordinary ones.  A larger table costs no more to learn from.
+    the rules find are the random examples.  Ordinary ones are :func:`identifiers` made of the words of
+    texts without such a match or a long token with digits.  A larger table costs no more to learn from.
     """
     share = max(1, docs.count() // sample)
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -77,7 +89,7 @@ def pair_ratios(docs: DataFrame, sample: int = 20_000) -> list[float]:
 
     keys = F.concat(*[F.transform(matches(F.col("text"), *r), lambda s: s["value"]) for r in RULES[1:]])
     random = pairs(chosen.where(looks), keys)
-    ordinary = pairs(chosen.where(~(looks | worth_a_look(F.col("text"), RANDOM))), F.split("text", r"[\x20\x09-\x0D]+"))
+    ordinary = pairs(chosen.where(~(looks | worth_a_look(F.col("text"), RANDOM))), F.array(identifiers(F.col("text"))))
     # Keys drawn from letters of both cases and digits, not only from hexadecimal digits, are as random.
     out, flat, words = [], 1.0 / len(ALPHABET), sum(ordinary.values())
     single = {b: (sum(ordinary.get(a + b, 0) for a in ALPHABET) + 0.5) / (words + 0.5 * len(ALPHABET)) for b in ALPHABET}
@@ -90,7 +102,7 @@ def pair_ratios(docs: DataFrame, sample: int = 20_000) -> list[float]:
     return out
 
 
-def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least_ratio: float = 1.0) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least_ratio: float = LEAST_RATIO) -> DataFrame:
     """``docs`` with ``secrets``: array of (start, kind, end, value), in order of start, then kind.
 
     Positions are in characters (code points), the end exclusive.  Rule matches of one
