@@ -20,68 +20,83 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from blendkit.llm.blocks import spare_name
+from blendkit.llm.words import find_words, text_bytes, text_slices
 from blendkit.sources.tables import read_table, run_dir
 
 SEPARATOR = "~"  # a rare word of one token
-MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
+SLICE_BYTES = 1 << 21  # of text at once
+_IS_LETTER = np.array([c < 128 and chr(c).isalpha() for c in range(256)])
+_IS_CAPITAL = np.array([65 <= c < 91 for c in range(256)])
+# Apostrophes belong to the letters after them, and these brackets may enclose a special token.
+_IS_MARK = np.array([33 <= c < 127 and not chr(c).isalnum() and chr(c) not in "'<|>" for c in range(256)])
+
+
+def simplified(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts with the same tokens and fewer different words: in lower case, with spaces between letters and marks.
+
+    A capital before a character that may combine with it stays: some have no composed
+    form where the small letter has one.
+    """
+    if b"<|" not in data.tobytes():  # in lower case it could become a special token
+        capital = _IS_CAPITAL[data]
+        capital[:-1] &= data[1:] < 0xCC
+        data = data + capital.view(np.uint8) * np.uint8(32)
+    letter, mark = _IS_LETTER[data], _IS_MARK[data]
+    cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+    return np.insert(data, cuts, 32), offsets + np.searchsorted(cuts, offsets, "right")
 
 
 class WordTokens:
-    """Token ids of texts, as little-endian 32-bit integers, with a memory of words.
+    """Token ids of texts, with a memory of words by their 64-bit hashes.
 
     For tokenizers that drop white space and case, and never join across white space or
-    between a letter and a mark, so that a text's ids are those of its words in turn, and
-    a word's are those of its letters and of the marks around them.
+    between a letter and a mark, so that a text's ids are those of its words in turn.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[int, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _tokenise(self, words: list[bytes]) -> None:
-        """Learn words by asking the tokenizer, many at a time."""
-        alone = [w for w in words if SEPARATOR.encode() in w]
-        joined = [w for w in words if SEPARATOR.encode() not in w]
-        for w, ids in zip(alone, self._ids([w.decode() for w in alone])):
-            self.known[w] = ids.tobytes()
+    def _learn(self, words: dict[int, bytes]) -> None:
+        """Ask the tokenizer for words, many at a time."""
+        alone = {h: w for h, w in words.items() if SEPARATOR.encode() in w}
+        for h, ids in zip(alone, self._ids([w.decode() for w in alone.values()])):
+            self.known[h] = ids.tobytes()
+        joined = [(h, w) for h, w in words.items() if h not in alone]
         runs = [joined[i:i + 500] for i in range(0, len(joined), 500)]
-        for run, ids in zip(runs, self._ids([f" {SEPARATOR} ".join(w.decode() for w in run) for run in runs])):
+        between = f" {SEPARATOR} ".encode()
+        for run, ids in zip(runs, self._ids([between.join([w for _, w in run]).decode() for run in runs])):
             ends = [*(np.flatnonzero(ids == self.separator) * 4).tolist(), len(ids) * 4]
             written, at = ids.tobytes(), 0
-            for w, end in zip(run, ends, strict=True):
-                self.known[w] = written[at:end]
+            for (h, _), end in zip(run, ends, strict=True):
+                self.known[h] = written[at:end]
                 at = end + 4
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Learn words by their parts: marks before, letters in lower case, marks after."""
-        parts = {}
-        for w in words:
-            core = w.strip(MARKS)
-            if b"<|" in w or not (core[:1].isalpha() and core[-1:].isalpha()):  # may hold a special token, or marks that belong together
-                parts[w] = (w,)
-                continue
-            at = w.index(core)
-            # Only ASCII: some capital letters with an accent have no composed form where the small ones have.
-            parts[w] = w[:at], core.lower() if core.isascii() else core, w[at + len(core):]
-        self.known[b""] = b""
-        self._tokenise(list({p for own in parts.values() for p in own} - self.known.keys()))
-        for w, own in parts.items():
-            self.known[w] = b"".join([self.known[p] for p in own])
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
+    def encode(self, column) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of an Arrow column one after another, and where each text's begin; one more entry for the end."""
+        data, offsets = simplified(*text_bytes(column))
+        words = find_words(data, offsets)
+        distinct, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        new = set().union(*split) - self.known.keys()
+        hashes, raw = distinct.tolist(), data.tobytes()
+        places = zip(hashes, words.start[first].tolist(), words.end[first].tolist())
+        new = {h: raw[a:b] for h, a, b in places if h not in self.known}
         if new:
-            self._learn(list(new))
-        find = self.known.__getitem__
-        return [b"".join(map(find, words)) for words in split]
+            self._learn(new)
+        found = [self.known[h] for h in hashes]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        count = lengths[which]
+        ends = np.cumsum(count)
+        begins = (np.cumsum(lengths) - lengths)[which]
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(begins - (ends - count), count) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.append(0, ends)[words.first]
 
 
 _loaded: dict[str, WordTokens] = {}
@@ -95,27 +110,27 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     and empty texts are the end id alone; every input row gives its own pieces.
     """
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if tokenizer not in _loaded:
             _loaded[tokenizer] = WordTokens(tokenizer)
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
-                texts = [(t or "").encode() for t in batch["text"].to_pylist()]
-                rows = []
-                for key, ids in zip(batch["doc_id"].to_pylist(), _loaded[tokenizer].encode(texts)):
-                    ids += end
-                    rows += [(key, i // capacity // 4, i // 4, ids[i:i + 4 * capacity]) for i in range(0, len(ids), 4 * capacity)]
-                key, piece, start, ids = zip(*rows)
+            for batch in text_slices(whole, SLICE_BYTES):
+                ids, first = _loaded[tokenizer].encode(batch["text"])
+                ids = np.insert(ids, first[1:], end_id)
+                tokens = np.diff(first) + 1
+                pieces = -(-tokens // capacity)
+                row = np.repeat(np.arange(len(batch)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                length = np.minimum(capacity, tokens[row] - piece * capacity)
+                ends = pa.py_buffer(np.append(0, np.cumsum(length) * 4).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array([len(b) // 4 for b in ids], pa.int64()), pa.array(ids, pa.binary())],
+                    [batch["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(piece * capacity), pa.array(length),
+                     pa.Array.from_buffers(pa.binary(), len(row), [None, ends, pa.py_buffer(ids.astype("<u4"))])],
                     ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, schema)
 
 
 def place_lengths(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -191,20 +206,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     columns = pieces.columns
     # Number the pieces of each length: within a share of them, then by the shares before it.
     shares = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("_share", F.pmod(F.xxhash64(*[c for c in ("doc_id", "piece") if c in columns]), F.lit(shares)))
-    before = Window.partitionBy("length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (dealt.groupBy("length", "_share").count()
-               .select("length", "_share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")))
-    own = Window.partitionBy("length", "_share").orderBy(*[c for c in ("doc_id", "piece") if c in columns])
-    numbered = (dealt.withColumn("_rank", F.row_number().over(own) - 1).join(offsets, ["length", "_share"])
-                .withColumn("_rank", F.col("_rank") + F.col("_before")).select(*columns, "_rank"))
+    part, rank = spare_name(pieces, "part"), spare_name(pieces, "rank")
+    dealt = pieces.withColumn(part, F.pmod(F.xxhash64(*[c for c in ("doc_id", "piece") if c in columns]), F.lit(shares)))
+    before = Window.partitionBy("length").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = spare_name(dealt, "earlier")
+    offsets = (dealt.groupBy("length", part).agg(F.count("*").alias("n"))
+               .select("length", part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(earlier)))
+    own = Window.partitionBy("length", part).orderBy(*[c for c in ("doc_id", "piece") if c in columns])
+    numbered = (dealt.withColumn(rank, F.row_number().over(own) - 1).join(offsets, ["length", part])
+                .withColumn(rank, F.col(rank) + F.col(earlier)).select(*columns, rank))
     keys = places[:, 0] * (1 << 40) + places[:, 1]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            length, rank = b["length"].to_numpy(), b["_rank"].to_numpy()
-            _, first, _, each, sequence, offset = places[np.searchsorted(keys, length * (1 << 40) + rank, "right") - 1].T
-            own = [b[c] for c in columns] + [pa.array(sequence + (rank - first) // each), pa.array(offset + (rank - first) % each * length)]
+            length, place = b["length"].to_numpy(), b[rank].to_numpy()
+            _, first, _, each, sequence, offset = places[np.searchsorted(keys, length * (1 << 40) + place, "right") - 1].T
+            own = [b[c] for c in columns] + [pa.array(sequence + (place - first) // each), pa.array(offset + (place - first) % each * length)]
             yield pa.RecordBatch.from_arrays(own, [*columns, "sequence_id", "offset"])
 
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")}).schema
