@@ -8,21 +8,26 @@ in a position about as often as the Jaccard similarity of their shingle sets.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blendkit.llm.blocks import text_size
 from blendkit.llm.overlaps import light, stored
 from blendkit.llm.words import find_words, grams, mix, text_bytes, text_slices
 from blendkit.sources.tables import read_table, run_dir
 
 HASHES = 128
 SHINGLE = 5
-SLICE_BYTES = 1 << 20  # of text compared at once
+SLICE_BYTES = 1 << 20  # of text read at once
+STRETCH_BYTES = 1 << 24  # of text in a stretch of documents
+MARGIN = 0.15  # over four standard deviations of a likeness from 128 hashes
 MATCHES = "doc_id BIGINT, match BIGINT, similarity DOUBLE"
 _rng = np.random.default_rng(99)
 _FACTORS = _rng.integers(0, 2**31, HASHES, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -37,10 +42,11 @@ def shingle_sets(column, size: int = SHINGLE) -> Iterator[np.ndarray]:
         yield np.unique(runs[a:b - size + 1] if b - a >= size else grams(words.hash[a:b], b - a))
 
 
-def signatures(column) -> np.ndarray:
+def signatures(column: pa.Array) -> np.ndarray:
     """One row of :data:`HASHES` bytes per text; texts without words share one."""
     out = np.zeros((len(column), HASHES), np.uint8)
-    for i, shingles in enumerate(shingle_sets(column)):
+    slices = text_slices(pa.RecordBatch.from_arrays([column], ["text"]), SLICE_BYTES)
+    for i, shingles in enumerate(s for part in slices for s in shingle_sets(part["text"])):
         if len(shingles):
             low = (shingles >> np.uint64(32)).astype(np.uint32)
             least = np.full(HASHES, 2**32 - 1, np.uint32)
@@ -68,6 +74,18 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, docs.withColumn("fingerprint", F.lit("").cast("string")).schema)
 
 
+def _alike(pairs: DataFrame, marks: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (doc_id, match) whose signatures in ``marks`` (doc_id, mark) do not rule out the threshold."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            one, two = (np.frombuffer(b"".join(b[c].to_pylist()), np.uint8).reshape(-1, HASHES) for c in ("mark", "other"))
+            yield b.select(["doc_id", "match"]).filter(pa.array(likeness(one, two) >= threshold - MARGIN))
+
+    both = pairs.join(marks, "doc_id").join(marks.toDF("match", "other"), "match")
+    return both.select("doc_id", "match", "mark", "other").mapInArrow(compare, "doc_id BIGINT, match BIGINT")
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The stored ``pairs`` (doc_id, match) with the Jaccard similarity of their shingles, from ``threshold`` on."""
     ids = pairs.select(F.explode(F.array("doc_id", "match")).alias("doc_id")).distinct()
@@ -75,10 +93,9 @@ def _compared(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     both = pairs.join(texts, "doc_id").join(texts.toDF("match", "other"), "match")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for b in text_slices(whole, SLICE_BYTES):
-                shared = [len(np.intersect1d(x, y, True)) / len(np.union1d(x, y)) for x, y in zip(shingle_sets(b["text"]), shingle_sets(b["other"]))]
-                yield pa.RecordBatch.from_arrays([b["doc_id"], b["match"], pa.array(shared, pa.float64())], ["doc_id", "match", "similarity"])
+        for b in (part for whole in batches for some in text_slices(whole, SLICE_BYTES) for part in text_slices(some, SLICE_BYTES, "other")):
+            shared = [len(np.intersect1d(x, y, True)) / len(np.union1d(x, y)) for x, y in zip(shingle_sets(b["text"]), shingle_sets(b["other"]))]
+            yield pa.RecordBatch.from_arrays([b["doc_id"], b["match"], pa.array(shared, pa.float64())], ["doc_id", "match", "similarity"])
 
     return both.select("doc_id", "match", "text", "other").mapInArrow(compare, MATCHES).where(F.col("similarity") >= threshold)
 
@@ -87,7 +104,8 @@ def matching_documents(docs: DataFrame, threshold: float = 0.8, rows: int = 5) -
     """Near copies of earlier documents: doc_id, match (the smallest doc_id that it nearly copies) and their Jaccard similarity.
 
     Candidates are all documents with a smaller doc_id that agree in a band of ``rows``
-    signature bytes; those whose shingles are similar from ``threshold`` on match.  A
+    signature bytes.  Whole signatures rule out most pairs that are not similar; the rest
+    match if their shingles are similar from ``threshold`` on.  A
     document without an earlier near copy has no row.  Texts without words match nothing.
 
     Each document is first compared with the first one of each band, then those without
@@ -99,7 +117,8 @@ def matching_documents(docs: DataFrame, threshold: float = 0.8, rows: int = 5) -
     texts = docs.select("doc_id", "text").where(r"doc_id is not null and text rlike '[^\\x20\\x09-\\x0D]'")
     width = 2 * rows
     bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // rows - 1)), lambda i: F.xxhash64(i, F.substring(F.col("fingerprint"), i * width + 1, F.lit(width))))
-    members = stored(fingerprint(texts).select("doc_id", bands.alias("bands")), f"{base}/bands").select("doc_id", F.explode("bands").alias("band"))
+    signed = stored(fingerprint(texts).select("doc_id", F.unhex("fingerprint").alias("mark"), bands.alias("bands")), f"{base}/bands")
+    marks, members = signed.select("doc_id", "mark"), signed.select("doc_id", F.explode("bands").alias("band"))
     several = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("band")
     members = stored(members.join(light(stored(several, f"{base}/shared-bands")), "band"), f"{base}/members")
 
@@ -107,13 +126,14 @@ def matching_documents(docs: DataFrame, threshold: float = 0.8, rows: int = 5) -
     for step in ("first", "next"):
         unmatched = members.join(links.select("doc_id").distinct(), "doc_id", "left_anti")
         firsts = unmatched.groupBy("band").agg(F.min("doc_id").alias("match"))
-        pairs = stored(unmatched.join(firsts, "band").where("match < doc_id").select("doc_id", "match").distinct().join(seen, ["doc_id", "match"], "left_anti"), f"{base}/{step}-pairs")
+        fresh = unmatched.join(firsts, "band").where("match < doc_id").select("doc_id", "match").distinct().join(seen, ["doc_id", "match"], "left_anti")
+        pairs = stored(_alike(fresh, marks, threshold), f"{base}/{step}-pairs")
         links = links.unionByName(stored(_compared(pairs, texts, threshold), f"{base}/{step}-links"))
         seen = seen.select("doc_id", "match").unionByName(pairs)
     best = links.groupBy("doc_id").agg(F.min("match").alias("best"))
     later = members.join(best, "doc_id", "left").select("band", "doc_id", F.coalesce("best", "doc_id").alias("best"))
     rest = later.join(members.toDF("band", "match"), "band").where("match < best").select("doc_id", "match").distinct()
-    rest = stored(rest.join(seen, ["doc_id", "match"], "left_anti"), f"{base}/other-pairs")
+    rest = stored(_alike(rest.join(seen, ["doc_id", "match"], "left_anti"), marks, threshold), f"{base}/other-pairs")
     links = links.unionByName(_compared(rest, texts, threshold))
     return stored(links.groupBy("doc_id").agg(F.min(F.struct("match", "similarity")).alias("m")).select("doc_id", "m.match", "m.similarity"), f"{base}/matches")
 
@@ -125,16 +145,17 @@ def with_next(docs: DataFrame, ranges: int, run, schema: str) -> DataFrame:
     smallest id is that of the largest.  Texts move once; a stretch is one of ``ranges``
     shares of the ids, so documents spread evenly over as many tasks.
     """
+    spark = docs.sparkSession
     cuts = sorted(set(docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges))) if ranges > 1 else []
-    cut_list = F.split(F.lit(",".join(str(int(c)) for c in cuts)), ",").cast("array<bigint>")
-    spread = docs.withColumn("stretch", F.size(F.filter(cut_list, lambda c: c <= F.col("doc_id"))) if cuts else F.lit(0))
+    spread = docs.withColumn("stretch", F.lit(0))
+    if cuts:
+        shares = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="share").transform(docs.withColumn("place", F.col("doc_id").cast("double")))
+        spread = shares.select(*docs.columns, F.coalesce(F.col("share").cast("int"), F.lit(0)).alias("stretch"))
     heads = sorted(tuple(r) for r in spread.groupBy("stretch").agg(F.max("doc_id").alias("head")).where("head is not null").collect())
     # The first document of each stretch also ends the stretch above it.
-    above = {head: heads[(i + 1) % len(heads)][0] for i, (_, head) in enumerate(heads)}
-    guests = docs.where(F.col("doc_id").isin(list(above))).withColumn("stretch", F.create_map(*[F.lit(int(x)) for kv in above.items() for x in kv])[F.col("doc_id")].cast("int")) if above else None
-    rows = spread.withColumn("guest", F.lit(False))
-    if guests is not None:
-        rows = rows.unionByName(guests.withColumn("guest", F.lit(True)))
+    above = spark.createDataFrame([(head, heads[(i + 1) % len(heads)][0]) for i, (_, head) in enumerate(heads)], "doc_id BIGINT, stretch INT")
+    guests = docs.join(F.broadcast(above), "doc_id").select(*docs.columns, "stretch", F.lit(True).alias("guest"))
+    rows = spread.withColumn("guest", F.lit(False)).unionByName(guests)
 
     def stretch(table: pa.Table) -> pa.Table:
         own, guest = table.filter(pc.invert(table["guest"])), table.filter(table["guest"])
@@ -144,13 +165,13 @@ def with_next(docs: DataFrame, ranges: int, run, schema: str) -> DataFrame:
     return rows.groupBy("stretch").applyInArrow(stretch, schema)
 
 
-def edited_fingerprints(docs: DataFrame, ranges: int) -> DataFrame:
+def edited_fingerprints(docs: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """How fingerprints withstand an edit: each text's last third is replaced by the start of the next text.
 
     The next document is that with the next smaller doc_id, and for the smallest the
     largest.  Returns the digest of the edited text, both fingerprints, and the likeness
     of the text's to that of its edit and to that of the next document.  doc_id must be
-    unique and not null; null texts count as empty.
+    unique and not null; null texts count as empty.  A task handles about ``stretch_bytes`` of text.
     """
 
     def run(ids: list[int], texts: list[str]) -> pa.Table:
@@ -162,11 +183,11 @@ def edited_fingerprints(docs: DataFrame, ranges: int) -> DataFrame:
             "fingerprint": [s.tobytes().hex() for s in plain[:-1]], "edited_fingerprint": [s.tobytes().hex() for s in changed],
             "near_edited": likeness(plain[:-1], changed), "near_next": likeness(plain[:-1], plain[1:])})
 
-    return with_next(docs.select("doc_id", "text"), ranges, run, "doc_id BIGINT, n_chars BIGINT, edited_sha256 STRING, fingerprint STRING, "
+    return with_next(docs.select("doc_id", "text"), max(1, math.ceil(text_size(docs) / stretch_bytes)), run, "doc_id BIGINT, n_chars BIGINT, edited_sha256 STRING, fingerprint STRING, "
                      "edited_fingerprint STRING, near_edited DOUBLE, near_next DOUBLE")
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of all documents and of an edited version of each, and the first document that each nearly copies."""
     docs = read_table(spark, sf_dir, "documents")
-    return edited_fingerprints(docs, int(spark.conf.get("spark.sql.shuffle.partitions"))).join(light(matching_documents(docs)), "doc_id", "left")
+    return edited_fingerprints(docs).join(light(matching_documents(docs)), "doc_id", "left")
