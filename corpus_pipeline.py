@@ -8,6 +8,7 @@ that an earlier document has are cut, secrets are masked, and the rest is packed
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +24,26 @@ from blendkit.sources.tables import read_table, run_dir
 LEAST_LANGUAGE_SCORE = 0.3
 
 
-def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``changed`` in the columns of ``docs``, its character counts renewed."""
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+def on_texts(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``change`` makes of doc_id and text, in the columns of ``docs``.
+
+    Other columns come along unseen, whatever they are called.  Character counts follow
+    the texts, if the table has them.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    fields = {c: f"c{i}" for i, c in enumerate(others)}
+    carried = F.struct(F.lit(0).alias("row"), *[docs[f"`{c}`"].alias(f) for c, f in fields.items()])
+    changed = change(docs.select("doc_id", "text", carried.alias("others")))
+    own = {c: F.col("others")[f] for c, f in fields.items()}
+    if "n_chars" in own:
+        own["n_chars"] = F.when(F.col("text").isNull(), own["n_chars"]).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(*[own[c].alias(c) if c in own else c for c in docs.columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without a letter and texts unlike all languages of the table."""
-    found = identify(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    model = fit_languages(docs)
+    return on_texts(docs, lambda texts: identify(texts, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +64,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of 13 words or more that a document with a smaller id has."""
-    return with_text(docs, drop_repeats(docs))
+    return on_texts(docs, drop_repeats)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks passwords, keys and tokens."""
-    return with_text(docs, redact(find_secrets(docs)))
+    return on_texts(docs, lambda texts: redact(find_secrets(texts)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
