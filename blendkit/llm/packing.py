@@ -58,25 +58,44 @@ class WordTokens:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[int, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _keep(self, run: list[tuple[int, bytes]], ids: np.ndarray, ends: np.ndarray, gap: int = 0) -> None:
+        """Note the tokens of each word of a run, which end at ``ends`` and have ``gap`` tokens between them."""
+        written, at = ids.tobytes(), 0
+        for (h, _), end in zip(run, (ends * 4).tolist(), strict=True):
+            self.known[h] = written[at:end]
+            at = end + 4 * gap
+
     def _learn(self, words: dict[int, bytes]) -> None:
-        """Ask the tokenizer for words, many at a time."""
-        alone = {h: w for h, w in words.items() if SEPARATOR.encode() in w}
-        for h, ids in zip(alone, self._ids([w.decode() for w in alone.values()])):
-            self.known[h] = ids.tobytes()
-        joined = [(h, w) for h, w in words.items() if h not in alone]
-        runs = [joined[i:i + 500] for i in range(0, len(joined), 500)]
-        between = f" {SEPARATOR} ".encode()
+        """Ask the tokenizer for words, many at a time.
+
+        A word of letters has one token that ends a word, its last.  Runs where others turn
+        up, and words with anything but letters, are asked for again with separators.
+        """
+        plain, others = [], []
+        for h, w in words.items():
+            (plain if w.decode().isalpha() else others).append((h, w))
+        runs = [plain[i:i + 500] for i in range(0, len(plain), 500)]
+        for run, ids in zip(runs, self._ids([b" ".join([w for _, w in run]).decode() for run in runs])):
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(run):
+                self._keep(run, ids, ends)
+            else:
+                others += run
+        alone = [(h, w) for h, w in others if SEPARATOR.encode() in w]
+        for word, ids in zip(alone, self._ids([w.decode() for _, w in alone])):
+            self._keep([word], ids, np.array([len(ids)]))
+        others = [(h, w) for h, w in others if SEPARATOR.encode() not in w]
+        runs, between = [others[i:i + 500] for i in range(0, len(others), 500)], f" {SEPARATOR} ".encode()
         for run, ids in zip(runs, self._ids([between.join([w for _, w in run]).decode() for run in runs])):
-            ends = [*(np.flatnonzero(ids == self.separator) * 4).tolist(), len(ids) * 4]
-            written, at = ids.tobytes(), 0
-            for (h, _), end in zip(run, ends, strict=True):
-                self.known[h] = written[at:end]
-                at = end + 4
+            self._keep(run, ids, np.append(np.flatnonzero(ids == self.separator), len(ids)), 1)
 
     def encode(self, column) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of an Arrow column one after another, and where each text's begin; one more entry for the end."""
