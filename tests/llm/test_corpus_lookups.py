@@ -109,6 +109,16 @@ def test_scores_are_those_of_a_normalised_backoff_model(docs, prose, long_words)
         assert row["score"] == pytest.approx(sum(math.log10(p(a, w)) for a, w in zip(["start"] + own, own)), rel=1e-4)
 
 
+def test_long_words_are_told_apart(spark):
+    """Made-up words of two letters, in an order whose sums of powers are equal modulo 2**64."""
+    one, two = "a", "b"
+    for _ in range(12):
+        one, two = one + two, two + one
+    rows = spark.createDataFrame([(1, one, True), (2, one.upper(), True), (3, two, False)], "doc_id BIGINT, text STRING, learn BOOLEAN")
+    known = {r["doc_id"]: (r["n_known"], r["train_tokens"]) for r in scoring.score_texts(rows).collect()}
+    assert known == {1: (2, 4), 2: (2, 4), 3: (1, 4)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id BIGINT, text STRING, learn BOOLEAN")
     assert drop_repeats(none).count() == similar_groups(none).count() == scoring.score_texts(none).count() == 0
