@@ -4,7 +4,7 @@ import os
 import numpy as np
 import pytest
 
-from blendkit.operators.features import BlendFeaturizer, clean_inputs, feature_names, with_features
+from blendkit.operators.features import BlendFeaturizer, clean_inputs, feature_names, raw_feature_table, with_features
 from blendkit.plans import prep_queries as Q
 from blendkit.schema import DEFAULT as S
 from tests.helpers import check_against_sql, duck, to_pandas
@@ -121,6 +121,17 @@ def test_feature_tables(spark, sf0001, monkeypatch):
     np.testing.assert_allclose(st[want.columns].sort_index(), scored.fillna(want.median()).sort_index(), rtol=1e-9, atol=1e-12)
 
 
+def test_feature_matrix_equals_the_column_expressions(spark, sf0001):
+    """Blends with gaps, equal components and extreme values; each feature is missing where its expression is."""
+    edge = spark.read.parquet(f"{sf0001}/edge_blends.parquet")
+    want = with_features(clean_inputs(edge, S, keep=(S.key,)), S, keep=(S.key,), as_double=True).toPandas().sort_values(S.key)
+    fit = {"means": [0.0] * 50, "loadings": [[1.0] * 50]}
+    got = raw_feature_table(edge, S, fit, (S.key,)).toPandas().sort_values(S.key)
+    for name in want.columns:
+        np.testing.assert_allclose(got[name].to_numpy(float), want[name].to_numpy(float), rtol=1e-9, atol=1e-12, err_msg=name)
+    np.testing.assert_allclose(got["PCA_0"].to_numpy(float), want[S.property_cols].sum(axis=1, skipna=False).to_numpy(float), rtol=1e-9, atol=1e-9)
+
+
 def test_feature_target_corr_shape(spark, sf0001):
     got = to_pandas(Q.feature_target_corr(spark, sf0001))
     assert len(got) == 3540
