@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from blendkit.functions.cleaning import CLAMP_FLOOR
 from blendkit.functions.mixing import mixing_features, shares
 from blendkit.operators.linear import Design, LinearFit, filled_inputs, selected
 from blendkit.operators.quantiles import quantiles
+from blendkit.operators.sums import TASKS_PER_CORE
 from blendkit.schema import DEFAULT as S
 from blendkit.sources.store import latest_version, publish_version, read_version
 
@@ -94,9 +96,23 @@ class Predictor:
         def distance(predicted: np.ndarray) -> np.ndarray:
             return (np.abs(predicted - wanted)[..., varies] / width[varies]).mean(axis=-1)
 
+        first, second = np.array(S.pairs).T - 1
+        weight = self.fit.coef[1:] / self.fit.scale[:, None]
+        linear, geometric, harmonic, pairs, apart = np.split(weight, np.cumsum([S.properties] * 3 + [len(S.pairs)]))
+        apart = apart.reshape(len(S.pairs), S.properties, -1)
+        basis = np.column_stack([np.ones(len(tried)), candidates, candidates[:, first] * candidates[:, second]])
+        constant = self.fit.coef[0] - self.fit.center @ weight
+
         def rough(properties: np.ndarray) -> np.ndarray:
-            z = (mixing_features(candidates, properties) - self.fit.center) / self.fit.scale
-            return np.clip(self.fit.coef[0] + z @ self.fit.coef[1:], *self.limits)
+            """Predictions of all candidates.  But for two mixes of each property, they are linear in shares and products of shares."""
+            if not (np.abs(properties) < 1e100).all():  # features that are not finite count as 0
+                return np.clip(constant + mixing_features(candidates, properties) @ weight, *self.limits)
+            positive = np.maximum(properties, CLAMP_FLOOR)
+            of_pairs = pairs + np.einsum("pj,pjt->pt", np.abs(properties[first] - properties[second]), apart)
+            found = basis @ np.concatenate([constant[None], properties @ linear, of_pairs])
+            found += np.exp(candidates @ np.log(positive)) @ geometric
+            found += 1 / np.maximum(candidates @ (1 / positive), CLAMP_FLOOR) @ harmonic
+            return np.clip(found, *self.limits)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
@@ -107,7 +123,8 @@ class Predictor:
                 yield pa.RecordBatch.from_arrays([b[S.key]] + [pa.array(c) for c in columns], names)
 
         names = [S.key, *S.fraction_cols, *S.target_cols, "distance", "current_distance"]
-        return selected(df, S.key).mapInArrow(run, f"{S.key} BIGINT, " + ", ".join(f"{c} DOUBLE" for c in names[1:]))
+        rows = selected(df, S.key).repartition(df.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE)  # few bytes, much work
+        return rows.mapInArrow(run, f"{S.key} BIGINT, " + ", ".join(f"{c} DOUBLE" for c in names[1:]))
 
 
 def out_of_fold(df: DataFrame, medians: np.ndarray, fits: dict[str, dict[int, LinearFit]], *keep: str) -> DataFrame:
