@@ -93,7 +93,7 @@ class Design:
                     yield pa.RecordBatch.from_arrays([pa.array([f], pa.int32()), pa.array([x[folds == f].tobytes()], pa.binary()), pa.array([y[folds == f].tobytes()], pa.binary())], ["fold", "x", "y"])
 
         rows = selected(df, (F.lit(0) if fold is None else fold).cast("int").alias("_fold"), *[F.col(t).cast("double").alias(t) for t in S.target_cols])
-        rows.mapInArrow(build, BLOCK).write.parquet(path)
+        rows.hint("rebalance").mapInArrow(build, BLOCK).write.parquet(path)  # a table may come in a few large row groups
         self.blocks = blocks = df.sparkSession.read.parquet(path)
         sums = add_up(blocks, lambda f, x, y: [(0, np.append(len(x), x.sum(axis=0)))])
         if not sums:
@@ -168,11 +168,10 @@ class Design:
 
             def weighted(f, x, y, coef=coef, near=near):
                 for mine, z, label, weight, error in errors(f, x, y, coef):
-                    both = np.concatenate([z, label[:, None]], axis=1)
                     pull = weight[:, None] ** 2 / (near[mine] + np.hypot(near[mine], weight[:, None] * error))
                     for j, m in enumerate(mine.tolist()):
-                        sums = (z * pull[:, j, None]).T @ both
-                        yield m, np.append(sums[half], sums[:, -1])
+                        part = z * np.sqrt(pull[:, j, None])
+                        yield m, np.append((part.T @ part)[half], (pull[:, j] * label) @ z)  # half the work, by symmetry
 
             solved = add_up(self.blocks, weighted, solve)
             coef = np.stack([coef[:, m] if exact[m] else solved[m] for m in range(len(models))], axis=1)
