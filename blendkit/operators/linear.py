@@ -6,8 +6,10 @@ blocks, which tasks add up before anything is shuffled:
 * Least squares needs the products of all columns with each other.  They are summed per fold,
   so the model without a fold comes from the total less that fold, and every penalty from one
   eigendecomposition.
-* Least relative error is a weighted least-squares fit whose weights follow from the errors of
-  the fit before.  Each round is one pass over the blocks, for any number of models at once.
+* Least relative error over a short table is a weighted least-squares fit whose weights follow from
+  the errors of the fit before.  Each round is one pass over the blocks, for any number of models at once.
+* Over a long table it is found by Newton steps.  All rows give each model's slopes, which are cheap; only
+  rows that a model nearly meets curve its loss, so few rows need products of all columns.
 
 What reaches Spark's driver is a few numbers for each model and feature, however long the table.
 """
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from blendkit.functions.cleaning import MAPE_EPS
 from blendkit.functions.mixing import mixing_features, shares
-from blendkit.operators.sums import as_matrix, sum_arrays
+from blendkit.operators.sums import TASKS_PER_CORE, as_matrix, sum_arrays
 from blendkit.schema import DEFAULT as S
 
 BLOCK = "fold INT, x BINARY, y BINARY"
@@ -32,6 +34,9 @@ RIDGE_PENALTY = 1.0
 RELATIVE_PENALTY = 0.01
 ROUNDS = 30  # of reweighting; predictions are then within 2% of a label's range of the exact fit
 SHARPEST = 1e-3  # of the first mean error: below this, errors count as squares
+LONG = 32  # rows for each feature, from which on the relative loss is smooth enough for Newton steps
+BLUNTEST = 0.1  # of the first mean error: rows within it curve the loss of a long table
+SETTLED = 1e-5  # of the loss: less to gain moves predictions by well under 1% of the mean error
 CONSTANT = 1e-12  # share of a feature's square sum: less variance than this is rounding
 
 
@@ -93,7 +98,8 @@ class Design:
                     yield pa.RecordBatch.from_arrays([pa.array([f], pa.int32()), pa.array([x[folds == f].tobytes()], pa.binary()), pa.array([y[folds == f].tobytes()], pa.binary())], ["fold", "x", "y"])
 
         rows = selected(df, (F.lit(0) if fold is None else fold).cast("int").alias("_fold"), *[F.col(t).cast("double").alias(t) for t in S.target_cols])
-        rows.hint("rebalance").mapInArrow(build, BLOCK).write.parquet(path)  # a table may come in a few large row groups
+        tasks = df.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
+        rows.repartition(tasks).mapInArrow(build, BLOCK).write.parquet(path)  # few bytes, much work; each file is a task of every pass
         self.blocks = blocks = df.sparkSession.read.parquet(path)
         sums = add_up(blocks, lambda f, x, y: [(0, np.append(len(x), x.sum(axis=0)))])
         if not sums:
@@ -133,6 +139,8 @@ class Design:
 
     def relative(self, models: list[RelativeModel], rounds: int = ROUNDS) -> list[LinearFit]:
         """Least sum of ``|y - p| / max(1, |y|)`` plus the penalty, for each of the ``models``."""
+        if self.moments()[0] >= LONG * self.features:
+            return self._relative_by_newton(models, rounds)
         start = {f: self.ridge(f)[0].coef for f in {m.left_out for m in models}}
         coef = np.stack([start[m.left_out][:, m.target] for m in models], axis=1)
         target, left_out = np.array([m.target for m in models]), np.array([-1 if m.left_out is None else m.left_out for m in models])
@@ -177,6 +185,79 @@ class Design:
             coef = np.stack([coef[:, m] if exact[m] else solved[m] for m in range(len(models))], axis=1)
         return [LinearFit(center, scale, coef[:, [m]]) for m in range(len(models))]
 
+    def _relative_by_newton(self, models: list[RelativeModel], rounds: int) -> list[LinearFit]:
+        """:meth:`relative` over a long table.
+
+        Models that differ in their penalty only share their curvature.  A step that does not lower
+        the loss is halved.  Each model stops by itself, so none depends on labels of the fold that it leaves out.
+        """
+        start = {f: (self.ridge(f)[0].coef, self.moments(f)[3]) for f in {m.left_out for m in models}}
+        coef = np.stack([start[m.left_out][0][:, m.target] for m in models], axis=1)
+        penalty = np.stack([2 * m.penalty * np.append(0, np.where(np.isfinite(d), d, 1.0) ** 2) for m in models for d in [start[m.left_out][1]]], axis=1)
+        target, left_out = np.array([m.target for m in models]), np.array([-1 if m.left_out is None else m.left_out for m in models])
+        kinds, kind = np.unique(np.stack([target, left_out]), axis=1, return_inverse=True)
+        kind = kind.ravel()
+        center, scale, width = self.center, self.scale, self.features + 1
+        half = np.triu_indices(width)
+
+        def errors(x, y, coef, target):
+            z = np.concatenate([np.ones((len(x), 1)), (x - center) / scale], axis=1)
+            weight = (1 / np.maximum(1, np.abs(y)))[:, target]
+            return z, weight, weight * (y[:, target] - z @ coef)
+
+        def size(f, x, y, coef=np.stack([coef[:, kind == k][:, 0] for k in range(kinds.shape[1])], axis=1)):
+            error = np.abs(errors(x, y, coef, kinds[0])[2]).sum(axis=0)
+            yield 0, np.stack([np.where(kinds[1] == f, 0, error), np.where(kinds[1] == f, 0, len(x))])
+
+        first = add_up(self.blocks, size)[0].reshape(2, -1)
+        soft = first[0] / first[1]
+        done = (soft == 0)[kind]  # nothing left to fit
+        best, slope, loss = coef.copy(), np.zeros_like(coef), np.full(len(models), np.inf)
+        length, floor = np.ones(len(models)), {}
+        for i in range(rounds):
+            near, wide = soft * max(0.3 ** i, BLUNTEST ** 2), soft * max(0.5 ** i, BLUNTEST)
+            middle = np.stack([coef[:, kind == k].mean(axis=1) for k in range(kinds.shape[1])], axis=1)
+
+            def slopes(f, x, y, coef=coef, near=near[kind], wide=wide, middle=middle, every=not floor, done=done.copy()):
+                seen = np.flatnonzero((left_out != f) & ~done)
+                if len(seen):
+                    z, weight, error = errors(x, y, coef[:, seen], target[seen])
+                    out = np.zeros((width + 1, len(models)))
+                    out[-1, seen] = np.abs(error).sum(axis=0)
+                    out[:-1, seen] = z.T @ (weight * error / (near[seen] + np.sqrt(near[seen] ** 2 + error ** 2)))
+                    yield -1, out.ravel()
+                    mine = np.unique(kind[seen])
+                    _, weight, error = errors(x, y, middle[:, mine], kinds[0, mine])
+                    for j, k in enumerate(mine.tolist()):
+                        if every:  # the first time all rows count, so that steps stay small along features that only far rows have
+                            part = z * (weight[:, j] / np.sqrt(wide[k] + np.hypot(wide[k], error[:, j])))[:, None]
+                        else:
+                            close = np.flatnonzero(np.abs(error[:, j]) < wide[k])
+                            part = z[close] * (weight[close, j, None] / np.sqrt(wide[k]))
+                        yield k, (part.T @ part)[half]
+
+            if done.all():
+                break
+            found = add_up(self.blocks, slopes)
+            now = found.pop(-1).reshape(width + 1, -1)
+            value = now[-1] + (penalty * coef ** 2).sum(axis=0) / 2
+            better = (value < loss) & ~done
+            best[:, better], slope[:, better], loss[better] = coef[:, better], (now[:-1] - penalty * coef)[:, better], value[better]
+            length = np.where(better, np.minimum(1, 2 * length), length / 2)
+            step = np.zeros_like(coef)
+            for k in found:
+                square = np.zeros((width, width))
+                square[half] = floor.get(k, 0) + found.get(k, 0)
+                square += np.triu(square, 1).T
+                for m in np.flatnonzero((kind == k) & ~done):
+                    step[:, m] = np.linalg.solve(square + np.diag(penalty[:, m] + 1e-9 * np.trace(square) / width), slope[:, m])
+            floor = floor or {k: total / 2 for k, total in found.items()}
+            gain = (step * slope).sum(axis=0) / 2
+            if 0.3 ** i < BLUNTEST ** 2:
+                done |= length * gain <= SETTLED * loss
+            coef = np.where(done, best, best + length * step)
+        return [LinearFit(center, scale, best[:, [m]]) for m in range(len(models))]
+
     def relative_by_fold(self, folds: Iterable[int | None], penalty: float = RELATIVE_PENALTY) -> dict[int | None, LinearFit]:
         """For each fold that is left out, one model of every label."""
         folds = list(folds)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blendkit.functions import blend as B
 from blendkit.functions.mixing import mixing_feature_names, mixing_features, shares
+from blendkit.operators import linear
 from blendkit.operators.linear import Design, RelativeModel
 from blendkit.operators.predictor import Predictor, input_medians, recipes
 from blendkit.operators.splits import fold_column
@@ -94,6 +95,25 @@ def test_fold_predictions_ignore_the_fold_s_labels(spark, train, medians, scratc
     np.testing.assert_allclose(one.coef, two.coef, rtol=1e-6, atol=1e-9)
 
 
+def test_long_tables_take_few_passes(spark, scratch, monkeypatch):
+    rng, n = np.random.default_rng(5), 6000
+    fractions, properties = rng.dirichlet(np.ones(5), n), rng.normal(3, 1, (n, 5, 10))
+    labels = (fractions[..., None] * properties).sum(axis=1) + rng.laplace(0, 0.3, (n, 10))
+    rows = pd.DataFrame(np.column_stack([fractions, properties.reshape(n, -1), labels]), columns=S.input_cols + S.target_cols).assign(fold=np.arange(n) % 4)
+    changed = rows.assign(BlendProperty3=rows.BlendProperty3.where(rows.fold != 1, 1000.0))
+    designs = [Design(spark.createDataFrame(d), np.zeros(55), f"{scratch}/{i}", F.col("fold")) for i, d in enumerate((rows, changed))]
+    passes = []
+    monkeypatch.setattr(linear, "add_up", lambda *a, add_up=linear.add_up: passes.append(1) or add_up(*a))
+    unseen, whole = designs[0].relative([RelativeModel(2, 1), RelativeModel(2)])
+    assert len(passes) <= 20
+    np.testing.assert_allclose(unseen.coef, designs[1].relative([RelativeModel(2, 1), RelativeModel(2)])[0].coef, rtol=1e-5, atol=1e-7)
+    x, y = features_of(rows, np.zeros(55)), labels[:, 2]
+    for mine, fit in ((rows.fold != 1, unseen), (rows.fold >= 0, whole)):
+        a = scaled(x, mine)
+        off = np.abs(fit.predict(x)[:, 0] - a @ exact_relative(a[mine], y[mine])) / np.subtract(*np.percentile(y, [99, 1]))
+        assert off.max() < 0.05 and off.mean() < 0.005
+
+
 def test_published_predictions(spark, sf0001):
     first = Q.linear_publish_job(spark, sf0001).toPandas().sort_values(S.key)
     again = Q.score_published(spark, sf0001).toPandas().sort_values(S.key)
