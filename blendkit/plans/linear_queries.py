@@ -94,14 +94,15 @@ def published_predictor(spark: SparkSession, sf_dir: str) -> Predictor:
     return Predictor.load(spark, models)
 
 
-def _fold_fits(design: Design, folds: int) -> dict[str, dict[int, LinearFit]]:
-    return {"pred_ridge": {f: design.ridge(f)[0] for f in range(folds)}, "pred_relative": design.relative_by_fold(range(folds))}
+def _fold_fits(design: Design, *left_out: int | None) -> dict[str, dict[int | None, LinearFit]]:
+    """Both models without each fold, and of all rows for None; fitted together, they share every pass."""
+    return {"pred_ridge": {f: design.ridge(f)[0] for f in left_out}, "pred_relative": design.relative_by_fold(left_out)}
 
 
 def _unseen(spark: SparkSession, train: DataFrame, *keep: str) -> DataFrame:
     """``keep`` columns of every training row with both models' out-of-fold predictions."""
     medians, fold = input_medians(train), fold_column(train, S.key, FOLDS)
-    fits = _fold_fits(Design(train, medians, run_dir(spark, "linear-folds"), fold), FOLDS)
+    fits = _fold_fits(Design(train, medians, run_dir(spark, "linear-folds"), fold), *range(FOLDS))
     return out_of_fold(train.withColumn("fold", fold), medians, fits, *keep)
 
 
@@ -165,8 +166,8 @@ def model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = run_dir(spark, "comparison")
     medians, limits, rules = input_medians(held_in), label_limits(held_in), choose_rules(held_in)
     design = Design(held_in, medians, f"{path}/held-in", fold_column(held_in, S.key, FOLDS))
-    by_fold = _fold_fits(design, FOLDS)
-    final = [design.ridge()[0], design.relative_by_fold([None])[None]]
+    by_fold = _fold_fits(design, *range(FOLDS), None)
+    final = [fits[None] for fits in by_fold.values()]
     weights = stack_weights(design, list(by_fold.values()))
     means = design.moments()[1][design.features:]
 

@@ -149,6 +149,19 @@ def test_comparison_and_search(spark, sf0001):
     assert (trials.sort_values(["target", "cv_mape", "trial"]).groupby("target")["rank"].apply(list).map(lambda r: r == list(range(1, 41)))).all()
 
 
+def test_comparison_fits_all_models_together(spark, scratch, monkeypatch):
+    rng, n = np.random.default_rng(6), 400
+    fractions, properties = rng.dirichlet(np.ones(5), n), rng.normal(3, 1, (n, 5, 10))
+    labels = (fractions[..., None] * properties).sum(axis=1) + rng.laplace(0, 0.3, (n, 10))
+    rows = pd.DataFrame(np.column_stack([fractions, properties.reshape(n, -1), labels]), columns=S.input_cols + S.target_cols).assign(ID=np.arange(n))
+    spark.createDataFrame(rows).write.parquet(f"{scratch}/blend_train.parquet")
+    fitted = []
+    monkeypatch.setattr(Design, "relative", lambda design, models, relative=Design.relative: fitted.append(len(models)) or relative(design, models))
+    report = Q.model_comparison(spark, scratch)
+    assert fitted == [(Q.FOLDS + 1) * S.targets]  # one run of passes over the table
+    assert report.where("val_mape is null").count() == 0
+
+
 def test_suspects_are_listed_once(spark, sf0001):
     some, more = (Q.suspect_measurements(spark, sf0001, least).toPandas() for least in (4.0, 2.0))
     assert 0 < len(some) < len(more) and some.score.min() > 4
