@@ -196,12 +196,13 @@ class Design:
         penalty = np.stack([2 * m.penalty * np.append(0, np.where(np.isfinite(d), d, 1.0) ** 2) for m in models for d in [start[m.left_out][1]]], axis=1)
         target, left_out = np.array([m.target for m in models]), np.array([-1 if m.left_out is None else m.left_out for m in models])
         kinds, kind = np.unique(np.stack([target, left_out]), axis=1, return_inverse=True)
-        kind = kind.ravel()
+        kind, single = kind.ravel(), kinds.shape[1] == len(models)
         center, scale, width = self.center, self.scale, self.features + 1
         half = np.triu_indices(width)
 
         def errors(x, y, coef, target):
-            z = np.concatenate([np.ones((len(x), 1)), (x - center) / scale], axis=1)
+            z = np.ones((len(x), width))
+            np.divide(np.subtract(x, center, out=z[:, 1:]), scale, out=z[:, 1:])
             weight = (1 / np.maximum(1, np.abs(y)))[:, target]
             return z, weight, weight * (y[:, target] - z @ coef)
 
@@ -226,8 +227,10 @@ class Design:
                     out[-1, seen] = np.abs(error).sum(axis=0)
                     out[:-1, seen] = z.T @ (weight * error / (near[seen] + np.sqrt(near[seen] ** 2 + error ** 2)))
                     yield -1, out.ravel()
-                    mine = np.unique(kind[seen])
-                    _, weight, error = errors(x, y, middle[:, mine], kinds[0, mine])
+                    mine = kind[seen]
+                    if not single:  # else the errors are those of the models themselves
+                        mine = np.unique(mine)
+                        _, weight, error = errors(x, y, middle[:, mine], kinds[0, mine])
                     for j, k in enumerate(mine.tolist()):
                         if every:  # the first time all rows count, so that steps stay small along features that only far rows have
                             part = z * (weight[:, j] / np.sqrt(wide[k] + np.hypot(wide[k], error[:, j])))[:, None]
