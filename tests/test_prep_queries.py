@@ -115,12 +115,27 @@ def test_feature_tables(spark, sf0001, monkeypatch):
         raise AssertionError("scoring must not fit anything")
 
     monkeypatch.setattr(BlendFeaturizer, "fit_and_write", refit)
+    monkeypatch.setattr(BlendFeaturizer, "_fit", refit)
     st = to_pandas(Q.scoring_feature_table(spark, sf0001)).pivot(index=S.key, columns="feature", values="value")
     scored = columns("blend_test")
     assert st.shape == (len(scored), 409) and st.notna().all().all()
     np.testing.assert_allclose(st[want.columns].sort_index(), scored.fillna(want.median()).sort_index(), rtol=1e-9, atol=1e-12)
 
 
+def test_scoring_stores_no_training_features(spark, sf0001, scratch, monkeypatch):
+    """Over a new folder, scoring learns medians and components without writing every feature of the training table."""
+    for name in ("blend_train", "blend_test"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+
+    def store(*_):
+        raise AssertionError("scoring needs the statistics only")
+
+    monkeypatch.setattr(BlendFeaturizer, "fit_and_write", store)
+    got = to_pandas(Q.scoring_feature_table(spark, scratch))
+    assert len(got) == 409 * spark.read.parquet(f"{scratch}/blend_test.parquet").count()
+    assert got.value.notna().all()
+
+
 def test_feature_matrix_equals_the_column_expressions(spark, sf0001):
     """Blends with gaps, equal components and extreme values; each feature is missing where its expression is."""
     edge = spark.read.parquet(f"{sf0001}/edge_blends.parquet")
