@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from blendkit.functions.cleaning import MAPE_EPS
 from blendkit.functions.mixing import mixing_features, shares
-from blendkit.operators.sums import TASKS_PER_CORE, as_matrix, sum_arrays
+from blendkit.operators.sums import as_matrix, pack, sum_arrays, unpacked
 from blendkit.schema import DEFAULT as S
 
 BLOCK = "fold INT, x BINARY, y BINARY"
@@ -34,6 +34,7 @@ RIDGE_PENALTY = 1.0
 RELATIVE_PENALTY = 0.01
 ROUNDS = 30  # of reweighting; predictions are then within 2% of a label's range of the exact fit
 SHARPEST = 1e-3  # of the first mean error: below this, errors count as squares
+JOINED = 10  # packed blocks whose features are stored together
 LONG = 32  # rows for each feature, from which on the relative loss is smooth enough for Newton steps
 BLUNTEST = 0.1  # of the first mean error: rows within it curve the loss of a long table
 SETTLED = 1e-5  # of the loss: less to gain moves predictions by well under 1% of the mean error
@@ -41,8 +42,12 @@ CONSTANT = 1e-12  # share of a feature's square sum: less variance than this is
 
 
 def filled_inputs(batch: pa.RecordBatch, medians: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`filled` inputs of a batch of rows."""
+    return filled(as_matrix(batch, S.input_cols), medians)
+
+
+def filled(inputs: np.ndarray, medians: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fractions as shares and properties by component; gaps and infinities take the medians."""
-    inputs = as_matrix(batch, S.input_cols)
     inputs = np.where(np.isfinite(inputs), inputs, medians)
     return shares(inputs[:, :S.components]), inputs[:, S.components:].reshape(-1, S.components, S.properties)
 
@@ -93,13 +98,14 @@ class Design:
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                x, y, folds = mixing_features(*filled_inputs(b, medians)), as_matrix(b, S.target_cols), b["_fold"].to_numpy()
-                for f in np.unique(folds):
-                    yield pa.RecordBatch.from_arrays([pa.array([f], pa.int32()), pa.array([x[folds == f].tobytes()], pa.binary()), pa.array([y[folds == f].tobytes()], pa.binary())], ["fold", "x", "y"])
-
-        rows = selected(df, (F.lit(0) if fold is None else fold).cast("int").alias("_fold"), *[F.col(t).cast("double").alias(t) for t in S.target_cols])
-        tasks = df.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
-        rows.repartition(tasks).mapInArrow(build, BLOCK).write.parquet(path)  # few bytes, much work; each file is a task of every pass
+                for at in range(0, len(b), JOINED):
+                    rows = np.concatenate(list(unpacked(b.slice(at, JOINED), 1 + S.targets + len(S.input_cols))), axis=1).T
+                    folds, y, inputs = rows[:, 0], rows[:, 1:1 + S.targets], rows[:, 1 + S.targets:]
+                    x = mixing_features(*filled(inputs, medians))
+                    for f in np.unique(folds):
+                        yield pa.RecordBatch.from_arrays([pa.array([int(f)], pa.int32()), pa.array([x[folds == f].tobytes()], pa.binary()), pa.array([y[folds == f].tobytes()], pa.binary())], ["fold", "x", "y"])
+
+        pack(df, [F.lit(0) if fold is None else fold, *S.target_cols, *S.input_cols]).mapInArrow(build, BLOCK).write.parquet(path)  # each file is a task of every pass
         self.blocks = blocks = df.sparkSession.read.parquet(path)
         sums = add_up(blocks, lambda f, x, y: [(0, np.append(len(x), x.sum(axis=0)))])
         if not sums:

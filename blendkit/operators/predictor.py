@@ -13,10 +13,13 @@ from blendkit.functions.cleaning import CLAMP_FLOOR
 from blendkit.functions.mixing import mixing_features, shares
 from blendkit.operators.linear import Design, LinearFit, filled_inputs, selected
 from blendkit.operators.quantiles import quantiles
-from blendkit.operators.sums import TASKS_PER_CORE
+from blendkit.operators.sums import TASKS_PER_CORE, as_matrix
 from blendkit.schema import DEFAULT as S
 from blendkit.sources.store import latest_version, publish_version, read_version
 
+MARKS = {"missing_inputs": "INT", "one": "BIGINT", "two": "BIGINT"}
+NAN_BITS, NULL_BITS = np.uint64(0x7FF8 << 48), np.uint64(0x7FF9 << 48)
+HASH_FACTORS = np.array([[0x9E3779B97F4A7C15], [0xD6E8FEB86659FD93]], np.uint64)
 LABELS = ", ".join(f"{t} DOUBLE" for t in S.target_cols)
 
 
@@ -127,8 +130,27 @@ class Predictor:
         return rows.mapInArrow(run, f"{S.key} BIGINT, " + ", ".join(f"{c} DOUBLE" for c in names[1:]))
 
 
-def out_of_fold(df: DataFrame, medians: np.ndarray, fits: dict[str, dict[int, LinearFit]], *keep: str) -> DataFrame:
-    """``keep`` and, for each name in ``fits``, an array of the labels' predictions by the fit that has not seen the row's ``fold``."""
+def row_marks(batch: pa.RecordBatch) -> list[pa.Array]:
+    """The columns of :data:`MARKS`: how many inputs have no finite value, and two hashes of all inputs and labels.
+
+    Null equals null and NaN equals NaN.
+    """
+    gaps = (~np.isfinite(as_matrix(batch, S.input_cols))).sum(axis=1)
+    hashes = np.zeros((2, len(batch)), np.uint64)
+    for c in (*S.input_cols, *S.target_cols):
+        values = batch[c].to_numpy(zero_copy_only=False).astype(np.float64) + 0.0  # -0.0 becomes 0.0
+        bits = np.where(np.isnan(values), NAN_BITS, values.view(np.uint64))
+        bits = np.where(batch[c].is_null().to_numpy(zero_copy_only=False), NULL_BITS, bits)
+        hashes = (hashes ^ bits) * HASH_FACTORS
+        hashes ^= hashes >> np.uint64(32)
+    return [pa.array(gaps, pa.int32()), *(pa.array(h.view(np.int64)) for h in hashes)]
+
+
+def out_of_fold(df: DataFrame, medians: np.ndarray, fits: dict[str, dict[int, LinearFit]], *keep: str, marked: bool = False) -> DataFrame:
+    """``keep`` and, for each name in ``fits``, an array of the labels' predictions by the fit that has not seen the row's ``fold``.
+
+    With ``marked``, each row also has its :func:`row_marks`; ``keep`` must hold the labels then.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -139,7 +161,8 @@ def out_of_fold(df: DataFrame, medians: np.ndarray, fits: dict[str, dict[int, Li
                 for f in np.unique(fold):
                     found[fold == f] = by_fold[f].predict(x[fold == f])
                 columns.append(pa.ListArray.from_arrays(np.arange(0, found.size + 1, S.targets, dtype=np.int32), found.ravel()))
-            yield pa.RecordBatch.from_arrays([b[k] for k in keep] + columns, [*keep, *fits])
+            yield pa.RecordBatch.from_arrays([b[k] for k in keep] + columns + (row_marks(b) if marked else []), [*keep, *fits, *(MARKS if marked else [])])
 
     kinds = [f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keep] + [f"{name} ARRAY<DOUBLE>" for name in fits]
+    kinds += [f"{name} {kind}" for name, kind in MARKS.items()] if marked else []
     return selected(df, *dict.fromkeys(("fold", *keep))).mapInArrow(run, ", ".join(kinds))

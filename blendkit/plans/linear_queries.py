@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendkit.functions.cleaning import is_finite
 from blendkit.operators.linear import Design, LinearFit, RelativeModel, add_up, relative_errors, side_by_side, stack_weights
 from blendkit.operators.predictor import Predictor, input_medians, label_limits, out_of_fold
 from blendkit.operators.quantiles import quantiles
@@ -99,11 +98,11 @@ def _fold_fits(design: Design, *left_out: int | None) -> dict[str, dict[int | No
     return {"pred_ridge": {f: design.ridge(f)[0] for f in left_out}, "pred_relative": design.relative_by_fold(left_out)}
 
 
-def _unseen(spark: SparkSession, train: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` columns of every training row with both models' out-of-fold predictions."""
+def _unseen(spark: SparkSession, train: DataFrame, *keep: str, marked: bool = False) -> DataFrame:
+    """``keep`` columns of every training row with both models' :func:`out_of_fold` predictions."""
     medians, fold = input_medians(train), fold_column(train, S.key, FOLDS)
     fits = _fold_fits(Design(train, medians, run_dir(spark, "linear-folds"), fold), *range(FOLDS))
-    return out_of_fold(train.withColumn("fold", fold), medians, fits, *keep)
+    return out_of_fold(train.withColumn("fold", fold), medians, fits, *keep, marked=marked)
 
 
 def linear_oof_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,11 +116,7 @@ def linear_oof_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def suspect_measurements(spark: SparkSession, sf_dir: str, least_score: float = SUSPECT_SCORE) -> DataFrame:
     """Measurements much further from a model that has not seen them than is usual for their label."""
     train = _train(spark, sf_dir)
-    nothing = F.lit(-1.7976931348623157e308)  # stands for null, which hashes would skip
-    whole = [F.coalesce(F.col(c).cast("double"), nothing) for c in train.columns]
-    gaps = F.size(F.filter(F.array(*[is_finite(F.col(c).cast("double")) for c in S.input_cols]), lambda there: ~there)).cast("int")
-    marked = train.withColumns({"missing_inputs": gaps, "one": F.xxhash64(F.lit(1), *whole), "two": F.xxhash64(*whole, F.lit(2))})
-    wide = _unseen(spark, marked, S.key, *S.target_cols, "missing_inputs", "one", "two")
+    wide = _unseen(spark, train, S.key, *S.target_cols, marked=True)
     expected = [F.get("pred_relative", F.lit(i)) for i in range(S.targets)]
     path = run_dir(spark, "suspects")
     wide.select("*", *[(F.abs(F.col(t) - e) / F.greatest(F.lit(1.0), F.abs(F.col(t)))).alias(f"off_{t}") for t, e in zip(S.target_cols, expected)]).write.parquet(path)

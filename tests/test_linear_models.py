@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +10,9 @@ from blendkit.functions import blend as B
 from blendkit.functions.mixing import mixing_feature_names, mixing_features, shares
 from blendkit.operators import linear
 from blendkit.operators.linear import Design, RelativeModel
-from blendkit.operators.predictor import Predictor, input_medians, recipes
+from blendkit.operators.predictor import Predictor, input_medians, recipes, row_marks
 from blendkit.operators.splits import fold_column
+from blendkit.operators.sums import pack, unpacked
 from blendkit.plans import linear_queries as Q
 from blendkit.plans import stream_queries as SQ
 from blendkit.plans.prep_queries import kfold_assign
@@ -162,6 +164,27 @@ def test_comparison_fits_all_models_together(spark, scratch, monkeypatch):
     assert report.where("val_mape is null").count() == 0
 
 
+def test_long_tables_are_shuffled_in_blocks(spark, train):
+    """A block holds many rows, and every value arrives, null as NaN."""
+    columns = [*S.target_cols, *S.input_cols]
+    blocks = pack(train, columns)
+    got = np.concatenate([x for b in blocks.toArrow().to_batches() for x in unpacked(b, len(columns))], axis=1).T
+    want = train.select(*columns).toPandas().to_numpy(float)
+    assert blocks.count() <= train.rdd.getNumPartitions() + len(want) // 1024 + 1
+    order = lambda x: x[np.lexsort(np.nan_to_num(x, nan=-1.0).T)]
+    np.testing.assert_array_equal(order(got), order(want))
+
+
+def test_marks_tell_rows_apart():
+    """Null equals null and NaN equals NaN, but not each other."""
+    first, rest = S.input_cols[0], [*S.input_cols[1:], *S.target_cols]
+    batch = pa.RecordBatch.from_pydict({first: pa.array([None, None, float("nan"), float("nan"), 0.0, -0.0, 1.0]), **{c: pa.array([1.0] * 7) for c in rest}})
+    gaps, one, two = (column.to_pylist() for column in row_marks(batch))
+    assert gaps == [1, 1, 1, 1, 0, 0, 0]
+    for marks in (one, two):
+        assert [marks.index(m) for m in marks] == [0, 0, 2, 2, 4, 4, 6]
+
+
 def test_suspects_are_listed_once(spark, sf0001):
     some, more = (Q.suspect_measurements(spark, sf0001, least).toPandas() for least in (4.0, 2.0))
     assert 0 < len(some) < len(more) and some.score.min() > 4
